@@ -45,23 +45,48 @@ def sliced_running_sum(df: DataFrame, key: str, order_ts: str, value: str, out:
     return joined.withColumn(out, F.when(seen > 0, total)).drop(_SLICE, "_psum", "_pcnt")
 
 
-def sliced_previous(df: DataFrame, key: str, order_ts: str, tiebreak: Sequence[str], out: str,
-                    unit: str = "hour") -> DataFrame:
-    """``order_ts`` of the previous row per ``key`` ordered by ``order_ts`` then ``tiebreak``.
+def sliced_lag(df: DataFrame, key: str, order_ts: str, tiebreak: Sequence[str],
+               values: Sequence[str], prefix: str = "prev_", unit: str = "hour") -> DataFrame:
+    """Adds ``prefix + v`` holding ``v`` of the previous row per ``key``, ordered by
+    ``order_ts`` then ``tiebreak``; the first row of a key gets nulls.
 
-    The first row of a key gets null.  The previous row of a slice's first row is the last row
-    of the key's latest earlier slice, whose ``order_ts`` is that slice's maximum.
+    The previous row of a slice's first row is the last row of the key's latest earlier slice,
+    found from a one-row-per-slice summary.
     """
+    order = [order_ts, *tiebreak]
     d = df.withColumn(_SLICE, _slice_col(order_ts, unit))
-    per_slice = d.groupBy(key, _SLICE).agg(F.max(order_ts).alias("_smax"))
+    last = F.max_by(F.struct(*[F.col(v) for v in values]), F.struct(*[F.col(c) for c in order]))
+    per_slice = d.groupBy(key, _SLICE).agg(last.alias("_last"))
     prior = per_slice.select(
-        key, _SLICE,
-        F.lag("_smax").over(Window.partitionBy(key).orderBy(_SLICE)).alias("_prev_slice_max"))
+        key, _SLICE, F.lag("_last").over(Window.partitionBy(key).orderBy(_SLICE)).alias("_prior"))
     joined = d.join(prior, on=[key, _SLICE], how="inner")
-    within = Window.partitionBy(key, _SLICE).orderBy(order_ts, *tiebreak)
-    return (joined
-            .withColumn(out, F.coalesce(F.lag(order_ts).over(within), F.col("_prev_slice_max")))
-            .drop(_SLICE, "_prev_slice_max"))
+    within = Window.partitionBy(key, _SLICE).orderBy(*order)
+    first_in_slice = F.row_number().over(within) == 1
+    for v in values:
+        joined = joined.withColumn(
+            prefix + v, F.when(first_in_slice, F.col(f"_prior.{v}")).otherwise(F.lag(v).over(within)))
+    return joined.drop(_SLICE, "_prior")
+
+
+def sliced_previous(df: DataFrame, key: str, order_ts: str, tiebreak: Sequence[str], out: str,
+                    unit: str = "hour") -> DataFrame:
+    """``order_ts`` of the previous row per ``key`` ordered by ``order_ts`` then ``tiebreak``."""
+    return sliced_lag(df, key, order_ts, tiebreak, [order_ts], prefix="_prev_", unit=unit) \
+        .withColumnRenamed(f"_prev_{order_ts}", out)
+
+
+def sliced_row_number(df: DataFrame, key: str, order_ts: str, tiebreak: Sequence, out: str,
+                      unit: str = "hour") -> DataFrame:
+    """``row_number()`` per ``key`` ordered by ``order_ts`` then ``tiebreak`` (columns), computed
+    per time slice plus the row count of the key's earlier slices."""
+    d = df.withColumn(_SLICE, _slice_col(order_ts, unit))
+    per_slice = d.groupBy(key, _SLICE).agg(F.count("*").alias("_n"))
+    before = Window.partitionBy(key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_slice.select(key, _SLICE, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    joined = d.join(offsets, on=[key, _SLICE], how="inner")
+    within = Window.partitionBy(key, _SLICE).orderBy(F.col(order_ts), *tiebreak)
+    return joined.withColumn(out, (F.row_number().over(within) + F.col("_off")).cast("bigint")) \
+        .drop(_SLICE, "_off")
 
 
 def trailing_mean(value: str, partition: Sequence[str], order: Sequence[str], rows: int = 7) -> Column:
