@@ -20,12 +20,12 @@ def _norm(value):
         return value
     if isinstance(value, float) and math.isnan(value):
         return None
+    if hasattr(value, "asDict"):
+        return tuple(sorted((k, _norm(v)) for k, v in value.asDict().items()))
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dict):
         return tuple(sorted((_norm(k), _norm(v)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
-        return tuple(_norm(v) for v in value)
     return value
 
 
@@ -65,7 +65,7 @@ def duckdb_rows(sql: str, data_dir: str):
 
 
 def spark_rows(df):
-    return [tuple(_norm(v) for v in r) for r in df.collect()]
+    return [tuple(_norm(v) for v in tuple(r)) for r in df.collect()]
 
 
 def assert_same(df, sql: str, data_dir: str, atol: float = 0.0):
