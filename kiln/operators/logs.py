@@ -54,8 +54,9 @@ def parse_access(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ("ho
     """Client, UTC time, method, URL, protocol, status, size, referrer and agent of access lines."""
     g = "_g"
     d = df.withColumn(g, match_groups(F.col(line), ACCESS_PATTERN, 12))
-    ts = F.try_to_timestamp(_g(g, 4), F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
-    ok = F.col(g).isNotNull() & ts.isNotNull()
+    d = d.withColumn("_ts", F.try_to_timestamp(_g(g, 4), F.lit("dd/MMM/yyyy:HH:mm:ss Z")))
+    d = d.withColumn("_ok", F.col(g).isNotNull() & F.col("_ts").isNotNull())
+    ts, ok = F.col("_ts"), F.col("_ok")
     tail_present = _g(g, 10) != ""
     size = _g(g, 9)
     referrer = _g(g, 11)
@@ -80,8 +81,9 @@ def parse_app(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ("host"
     """UTC time, upper-cased level, context, cluster application id and message of app lines."""
     g = "_g"
     d = df.withColumn(g, match_groups(F.col(line), APP_PATTERN, 4))
-    ts = F.try_to_timestamp(_g(g, 1), F.lit("yyyy-MM-dd HH:mm:ss"))
-    ok = F.col(g).isNotNull() & ts.isNotNull()
+    d = d.withColumn("_ts", F.try_to_timestamp(_g(g, 1), F.lit("yyyy-MM-dd HH:mm:ss")))
+    d = d.withColumn("_ok", F.col(g).isNotNull() & F.col("_ts").isNotNull())
+    ts, ok = F.col("_ts"), F.col("_ok")
     context = _g(g, 3)
 
     def when_ok(c: Column) -> Column:
@@ -102,8 +104,9 @@ def parse_syslog_lines(df: DataFrame, year: int, line: str = "line",
     g = "_g"
     d = df.withColumn(g, match_groups(F.col(line), SYSLOG_PATTERN, 7))
     stamp = F.concat_ws(" ", F.lit(str(year)), _g(g, 1), _g(g, 2), _g(g, 3))
-    ts = F.try_to_timestamp(stamp, F.lit("yyyy MMM d HH:mm:ss"))
-    ok = F.col(g).isNotNull() & ts.isNotNull()
+    d = d.withColumn("_ts", F.try_to_timestamp(stamp, F.lit("yyyy MMM d HH:mm:ss")))
+    d = d.withColumn("_ok", F.col(g).isNotNull() & F.col("_ts").isNotNull())
+    ts, ok = F.col("_ts"), F.col("_ok")
     pid = _g(g, 6)
 
     def when_ok(c: Column) -> Column:
