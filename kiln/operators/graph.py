@@ -126,7 +126,7 @@ def hop_distances(vertices: DataFrame, edges: DataFrame, landmarks: list[int],
         frontier = fresh
     else:
         raise RuntimeError(f"hop distances did not converge in {max_rounds} rounds")
-    pairs = vertices.select("id", F.explode(F.array(*[F.lit(int(l)) for l in landmarks])).alias("landmark"))
+    pairs = vertices.select("id", F.explode(F.array(*[F.lit(int(l)).cast("bigint") for l in landmarks])).alias("landmark"))
     return pairs.join(known, on=["id", "landmark"], how="left").select(
         "id", "landmark", F.col("hops").cast("int").alias("hops"))
 

@@ -359,14 +359,23 @@ def purchase_ratings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return ratings, s.where(held)
 
 
+INT_MAX = 2**31 - 1
+
+
 def product_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Ten products per customer by implicit-feedback collaborative filtering (ALS)."""
+    """Ten products per customer by implicit-feedback collaborative filtering (ALS).
+
+    ALS keys users and items by 32-bit integers; larger ids are refused rather than wrapped.
+    """
     ratings, _ = purchase_ratings(spark, data_dir)
+    top = ratings.agg(F.max("customer_id"), F.max("product_id"), F.min("customer_id"), F.min("product_id")).first()
+    if any(v is not None and abs(v) > INT_MAX for v in top):
+        raise ValueError("customer or product ids exceed the 32-bit range ALS supports")
     als = ALS(userCol="customer_id", itemCol="product_id", ratingCol="rating", implicitPrefs=True, rank=16,
               maxIter=10, regParam=0.05, alpha=10.0, seed=SEED, coldStartStrategy="drop")
     recs = als.fit(ratings).recommendForAllUsers(k)
     return recs.select("customer_id", F.posexplode("recommendations").alias("pos", "r")).select(
-        "customer_id", (F.col("pos") + 1).cast("int").alias("rank"), F.col("r.product_id").cast("bigint").alias("product_id"),
+        F.col("customer_id").cast("bigint").alias("customer_id"), (F.col("pos") + 1).cast("int").alias("rank"), F.col("r.product_id").cast("bigint").alias("product_id"),
         F.col("r.rating").cast("double").alias("score"))
 
 

@@ -658,3 +658,37 @@ def latest_totals_frames(wide: DataFrame, k: int = 10) -> DataFrame:
 
 def latest_totals(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return latest_totals_frames(cumulative_wide_table(spark, data_dir), k)
+
+
+# --------------------------------------------------------------------------------------
+# Derived date, time and number fields
+# --------------------------------------------------------------------------------------
+
+def sale_time_fields(spark: SparkSession, data_dir: str, as_of: str | dt.date = "2024-04-01") -> DataFrame:
+    """Calendar parts, weekday name and number (Sunday = 1), weekend flag, whole days to
+    ``as_of``, load delay and epoch seconds, amount rounded half away from zero and as text."""
+    s = sales(spark, data_dir, "sold_at", "loaded_at", "amount")
+    dow = F.dayofweek("sold_at")
+    return s.select(
+        "sale_id", F.year("sold_at").alias("year"), F.month("sold_at").alias("month"),
+        F.dayofmonth("sold_at").alias("day"), F.hour("sold_at").alias("hour"),
+        F.date_format("sold_at", "EEEE").alias("weekday"), dow.alias("day_of_week"),
+        dow.isin(1, 7).alias("is_weekend"),
+        F.datediff(F.lit(as_date(as_of)), F.to_date("sold_at")).alias("days_to_as_of"),
+        ((F.unix_micros("loaded_at") - F.unix_micros("sold_at")) / 1_000_000).cast("bigint").alias("load_delay_s"),
+        F.unix_seconds("sold_at").alias("epoch_s"),
+        F.round("amount", 0).cast("decimal(11,0)").alias("amount_rounded"),
+        F.col("amount").cast("string").alias("amount_text"))
+
+
+SALE_TIME_FIELDS_SQL = """
+WITH s AS (SELECT DISTINCT sale_id, sold_at, loaded_at, amount FROM purchases)
+SELECT sale_id, CAST(year(sold_at) AS INTEGER) AS year, CAST(month(sold_at) AS INTEGER) AS month,
+       CAST(day(sold_at) AS INTEGER) AS day, CAST(hour(sold_at) AS INTEGER) AS hour, dayname(sold_at) AS weekday,
+       CAST(dayofweek(sold_at) + 1 AS INTEGER) AS day_of_week, dayofweek(sold_at) IN (0, 6) AS is_weekend,
+       CAST(date_diff('day', CAST(sold_at AS DATE), DATE '2024-04-01') AS INTEGER) AS days_to_as_of,
+       CAST(trunc((epoch_us(loaded_at) - epoch_us(sold_at)) / 1000000.0) AS BIGINT) AS load_delay_s,
+       CAST(floor(epoch_us(sold_at) / 1000000.0) AS BIGINT) AS epoch_s,
+       CAST(ROUND(amount, 0) AS DECIMAL(11,0)) AS amount_rounded, CAST(amount AS VARCHAR) AS amount_text
+FROM s
+"""
