@@ -56,6 +56,18 @@ def revenue_by_category(spark: SparkSession, data_dir: str, year: int = 2024) ->
                                       read_table(spark, data_dir, "products"), year)
 
 
+def revenue_by_category_script(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """The same report run as the SQL script ``revenue_by_category.sql`` over named views."""
+    from importlib.resources import files
+    use_utc(spark)
+    read_table(spark, data_dir, "purchases").createOrReplaceTempView("purchases")
+    read_table(spark, data_dir, "products").createOrReplaceTempView("products")
+    spark.sql(f"DECLARE OR REPLACE VARIABLE report_year INT DEFAULT {int(year)}")
+    script = files("kiln.plans").joinpath("revenue_by_category.sql").read_text()
+    body = "\n".join(line for line in script.splitlines() if not line.startswith("--"))
+    return spark.sql(body)
+
+
 # --------------------------------------------------------------------------------------
 # Keyed reductions and medians
 # --------------------------------------------------------------------------------------

@@ -8,6 +8,7 @@ from tests.conftest import data_dir
 
 CASES = [
     ("revenue_by_category", S.revenue_by_category, S.revenue_by_category_sql(), 0.0),
+    ("revenue_by_category_script", S.revenue_by_category_script, S.revenue_by_category_sql(), 0.0),
     ("keyed_square_sums", S.keyed_square_sums, S.KEYED_SQUARE_SUMS_SQL, 0.0),
     ("integer_median", S.integer_median, S.INTEGER_MEDIAN_SQL, 0.0),
     ("running_totals", S.running_totals, S.RUNNING_TOTALS_SQL, 0.0),
@@ -45,3 +46,8 @@ def test_matches_sql(spark, dataset, name, fn, sql, atol):
 def test_day_label_is_unpadded():
     import datetime as dt
     assert S.day_label(dt.date(2024, 3, 5)) == "3/5/24"
+
+
+def test_sale_time_fields(spark):
+    d = data_dir("odd")
+    assert_same(S.sale_time_fields(spark, d), S.SALE_TIME_FIELDS_SQL, d)
