@@ -41,22 +41,37 @@ def degrees(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 1e-4, reset: float = 0.15,
-             max_rounds: int = 500) -> DataFrame:
+             max_rounds: int = 500, rounds_per_check: int = 5) -> DataFrame:
     """Ranks with r(v) = reset + (1 - reset) * sum over edges u->v of r(u) / outdeg(u), iterated
-    from 1.0 until no rank moves more than ``tol``, then scaled to sum to the vertex count."""
+    from 1.0 until no rank moves more than ``tol`` in one round, then scaled to sum to the vertex
+    count.
+
+    Rounds are chained lazily in blocks of ``rounds_per_check``; at the end of a block the last
+    two rounds are checkpointed and compared, so a block costs three jobs instead of one or two
+    per round, and lineage never spans more than one block.
+    """
     out_deg = edges.groupBy("src").agg(F.count("*").alias("outdeg"))
     weighted = _checkpoint(edges.select("src", "dst").join(out_deg, on="src")
                            .select("src", "dst", (1.0 / F.col("outdeg")).alias("w")))
-    ranks = _checkpoint(vertices.select(F.col("id"), F.lit(1.0).alias("rank")))
-    for _ in range(max_rounds):
+    ids = _checkpoint(vertices.select("id"))
+
+    def step(ranks: DataFrame) -> DataFrame:
         contrib = (weighted.join(ranks.withColumnRenamed("id", "src"), on="src")
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("s")))
-        new = (ranks.join(contrib.withColumnRenamed("dst", "id"), on="id", how="left")
-               .select("id", (F.lit(reset) + F.lit(1 - reset) * F.coalesce("s", F.lit(0.0))).alias("rank"),
-                       F.abs(F.lit(reset) + F.lit(1 - reset) * F.coalesce("s", F.lit(0.0)) - F.col("rank")).alias("d")))
-        new = _checkpoint(new)
-        moved = new.agg(F.max("d")).first()[0]
-        ranks = new.select("id", "rank")
+        return (ids.join(contrib.withColumnRenamed("dst", "id"), on="id", how="left")
+                .select("id", (F.lit(reset) + F.lit(1 - reset) * F.coalesce("s", F.lit(0.0))).alias("rank")))
+
+    ranks = _checkpoint(ids.select("id", F.lit(1.0).alias("rank")))
+    done = 0
+    while done < max_rounds:
+        prev = ranks
+        for _ in range(rounds_per_check - 1):
+            prev = step(prev)
+        prev = _checkpoint(prev)
+        ranks = _checkpoint(step(prev))
+        done += rounds_per_check
+        moved = (ranks.join(prev.withColumnRenamed("rank", "old"), on="id")
+                 .agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0])
         if moved is None or moved <= tol:
             break
     else:

@@ -34,6 +34,17 @@ CLUSTER_APP_ID = r"application_\d+_\d+"
 _SEP = "\u0001"
 
 
+def _once(d: DataFrame, keep: tuple[str, ...], *fields: Column) -> DataFrame:
+    """Project the parsed fields through a one-element ``inline``.
+
+    Filters on generated columns cannot move below the generator, so a later filter on a
+    parsed field (status, level, ...) does not make the optimizer repeat the line's regular
+    expressions inside the filter: each line is matched once.
+    """
+    row = F.struct(*[F.col(k) for k in keep], *fields)
+    return d.select(F.inline(F.array(row)))
+
+
 def match_groups(line: Column, pattern: str, groups: int) -> Column:
     """Array of the pattern's ``groups`` capture groups for a matching line, else null.
 
@@ -63,8 +74,7 @@ def parse_access(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ("ho
 
     def when_ok(c: Column) -> Column:
         return F.when(ok, c)
-    return d.select(
-        *keep,
+    return _once(d, keep,
         when_ok(_g(g, 1)).alias("client"),
         when_ok(ts).alias("ts"),
         when_ok(_g(g, 5)).alias("method"),
@@ -88,8 +98,7 @@ def parse_app(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ("host"
 
     def when_ok(c: Column) -> Column:
         return F.when(ok, c)
-    return d.select(
-        *keep,
+    return _once(d, keep,
         when_ok(ts).alias("ts"),
         when_ok(F.upper(_g(g, 2))).alias("level"),
         when_ok(context).alias("context"),
@@ -111,8 +120,7 @@ def parse_syslog_lines(df: DataFrame, year: int, line: str = "line",
 
     def when_ok(c: Column) -> Column:
         return F.when(ok, c)
-    return d.select(
-        *keep,
+    return _once(d, keep,
         when_ok(ts).alias("ts"),
         when_ok(_g(g, 4)).alias("log_host"),
         when_ok(_g(g, 5)).alias("program"),

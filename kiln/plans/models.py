@@ -113,8 +113,6 @@ def other_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     n_features = Pipeline(stages=stages).fit(train).transform(train.limit(1)).first()["features"].size
     models = {
         "boosted": [*stages, GBTClassifier(labelCol="label", seed=SEED, maxIter=20)],
-        "naive_bayes": [*stages, MinMaxScaler(inputCol="features", outputCol="unit"),
-                        NaiveBayes(featuresCol="unit", labelCol="label")],
         "network": [*stages, StandardScaler(inputCol="features", outputCol="z", withMean=True),
                     MultilayerPerceptronClassifier(featuresCol="z", labelCol="label", layers=[n_features, 8, 2],
                                                    seed=SEED, maxIter=100)],
@@ -123,6 +121,17 @@ def other_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, st in models.items():
         pred = Pipeline(stages=st).fit(train).transform(test)
         rows.append((name, area_under_roc(pred), multiclass_metric(pred, "accuracy")))
+    # Naive Bayes needs features in 0..1: scale by the training minimum and maximum, and clip
+    # held-out values that fall outside the training range.
+    from pyspark.ml.functions import array_to_vector
+    scaler = Pipeline(stages=[*stages, MinMaxScaler(inputCol="features", outputCol="unit_raw")]).fit(train)
+
+    def unit(df: DataFrame) -> DataFrame:
+        clipped = F.transform(vector_to_array("unit_raw"), lambda x: F.least(F.greatest(x, F.lit(0.0)), F.lit(1.0)))
+        return scaler.transform(df).withColumn("unit", array_to_vector(clipped))
+    nb = NaiveBayes(featuresCol="unit", labelCol="label").fit(unit(train))
+    pred = nb.transform(unit(test))
+    rows.insert(1, ("naive_bayes", area_under_roc(pred), multiclass_metric(pred, "accuracy")))
     return spark.createDataFrame(rows, "model string, auc double, accuracy double")
 
 
