@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.operators.joins import join_dimension, join_hot_split
-from kiln.operators.windows import sliced_previous, sliced_running_sum, trailing_mean
+from kiln.operators.windows import sliced_running_sum, trailing_mean
 from kiln.plans.common import as_date, month_label, sales, year_bounds
 from kiln.session import use_utc, work_path
 from kiln.sources.tables import read_table
@@ -135,13 +135,27 @@ FROM s
 
 
 def customer_visit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sale with the customer's previous sale time and the customer's mean amount."""
-    s = sales(spark, data_dir, "customer_id", "sold_at", "amount").where(F.col("customer_id").isNotNull())
-    means = s.groupBy("customer_id").agg(
-        (F.sum("amount").cast("double") / F.count("amount")).alias("customer_avg"))
-    gaps = sliced_previous(s, "customer_id", "sold_at", ["sale_id"], "previous_sold_at")
-    return (join_hot_split(gaps, means, "customer_id")
-            .select("customer_id", "sale_id", "sold_at", "previous_sold_at", "customer_avg"))
+    """Each sale with the customer's previous sale time and the customer's mean amount.
+
+    Sales are cut into (customer, hour) slices.  One summary row per slice carries the slice's
+    last sale time and amount totals; a small window over each customer's slice rows turns
+    these into the previous slice's last time and the customer's mean.  The row-level window
+    then runs per slice, so the walk-in account's sales spread over many tasks.
+    """
+    s = (sales(spark, data_dir, "customer_id", "sold_at", "amount").where(F.col("customer_id").isNotNull())
+         .withColumn("_slice", F.date_trunc("hour", "sold_at")))
+    per_slice = s.groupBy("customer_id", "_slice").agg(
+        F.max("sold_at").alias("_last"), F.sum("amount").alias("_sum"), F.count("amount").alias("_n"))
+    by_customer = Window.partitionBy("customer_id")
+    summary = per_slice.select(
+        "customer_id", "_slice",
+        F.lag("_last").over(by_customer.orderBy("_slice")).alias("_prior"),
+        (F.sum("_sum").over(by_customer).cast("double") / F.sum("_n").over(by_customer)).alias("customer_avg"))
+    within = Window.partitionBy("customer_id", "_slice").orderBy("sold_at", "sale_id")
+    return (s.join(summary, on=["customer_id", "_slice"])
+            .select("customer_id", "sale_id", "sold_at",
+                    F.coalesce(F.lag("sold_at").over(within), F.col("_prior")).alias("previous_sold_at"),
+                    "customer_avg"))
 
 
 TOP_SPENDERS_SQL = """
