@@ -26,7 +26,9 @@ def spark():
     session = build_session(
         "kiln-tests", master="local[4]", shuffle_partitions=8,
         extra={"spark.driver.memory": "4g",
-               "spark.checkpoint.dir": tempfile.mkdtemp(prefix="kiln-test-")})
+               "spark.checkpoint.dir": tempfile.mkdtemp(prefix="kiln-test-"),
+               "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="kiln-warehouse-"),
+               "spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
