@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kiln.operators.logs import (
     ACCESS_PATTERN, APP_PATTERN, CLUSTER_APP_ID, SYSLOG_PATTERN, ipv4_to_long, level_of,
     parse_access, parse_app, parse_syslog_lines)
+from kiln.operators.joins import fits_broadcast
 from kiln.sources.tables import read_table
 
 KEEP = ("host", "file", "line_no")
@@ -250,23 +251,32 @@ def enrich_ip_frames(access: DataFrame, ranges: DataFrame, client: str = "client
     a = (access.withColumn("_ip", ipv4_to_long(F.col(client)))
          .withColumn("_block", F.shiftright("_ip", shift))
          .withColumn("_row", F.monotonically_increasing_id()))
-    cond = (a["_block"] == r["_block"]) & a["_ip"].between(r["_lo"], r["_hi"])
     loc_cols = [c for c in ranges.columns if c not in ("start_ip", "end_ip")]
-    joined = a.join(r.select("_block", "_lo", "_hi", *loc_cols), on=cond, how="left")
+    lookup = r.select("_block", "_lo", "_hi", *loc_cols)
+    # One busy address block would be a hot join key; the range table is small and is
+    # broadcast when its size is within the bound.
+    if fits_broadcast(lookup):
+        lookup = F.broadcast(lookup)
+    cond = (a["_block"] == lookup["_block"]) & a["_ip"].between(lookup["_lo"], lookup["_hi"])
+    joined = a.join(lookup, on=cond, how="left")
     return joined.drop("_ip", "_block", "_lo", "_hi", "_row")
 
 
 def error_bursts(app_lines: DataFrame, size: str = "1 hour", slide: str = "5 minutes",
-                 limit: int = 3) -> DataFrame:
+                 limit: int = 3, watermark: str | None = None) -> DataFrame:
     """Hosts with more than ``limit`` application errors inside a sliding window.
 
     An error line starts with a 'yyyy-MM-dd HH:mm:ss' stamp (UTC) followed by the level
-    token ERROR in any case; the stamp is the event time.
+    token ERROR in any case; the stamp is the event time.  On a stream, pass ``watermark`` (how
+    late a line may arrive): each window is then emitted once, after the watermark passes it,
+    and its state is dropped.
     """
     stamp = F.regexp_extract("line", r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}) (\S+)", 1)
     level = F.regexp_extract("line", r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}) (\S+)", 2)
     errors = (app_lines.withColumn("event_time", F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd HH:mm:ss")))
               .where(F.col("event_time").isNotNull() & (F.upper(level) == "ERROR")))
+    if watermark:
+        errors = errors.withWatermark("event_time", watermark)
     counted = errors.groupBy("host", F.window("event_time", size, slide).alias("w")).agg(F.count("*").alias("errors"))
     return counted.where(F.col("errors") > limit).select(
         "host", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "errors")

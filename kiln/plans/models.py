@@ -396,9 +396,9 @@ def recommendation_hit_share(spark: SparkSession, data_dir: str, recs: DataFrame
     top = (recs.join(cats, on="product_id").where(F.col("category").isNotNull()).groupBy("customer_id", "category")
            .agg(F.count("*").alias("n")).groupBy("customer_id")
            .agg(F.max(F.struct("n", F.col("category"))).alias("b")).select("customer_id", F.col("b.category").alias("top")))
-    judged = held.join(recs.select("customer_id").distinct(), on="customer_id").join(cats, on="product_id", how="left") \
+    scored = held.join(recs.select("customer_id").distinct(), on="customer_id").join(cats, on="product_id", how="left") \
         .join(top, on="customer_id", how="left")
-    row = judged.agg(F.avg((F.col("category") == F.col("top")).cast("double")).alias("share"),
+    row = scored.agg(F.avg((F.col("category") == F.col("top")).cast("double")).alias("share"),
                      F.count("*").alias("n")).first()
     return float(row["share"] or 0.0)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.functions.text import utrim, whitespace_tokens, word_tokens
+from kiln.operators.joins import join_dimension
 from kiln.sources.tables import read_table
 
 
@@ -152,7 +153,8 @@ def text_features(spark: SparkSession, data_dir: str, min_posts: int = 2) -> Dat
     terms = p.select("post_id", F.explode("tokens").alias("term"))
     vocab = (terms.distinct().groupBy("term").agg(F.count("*").alias("df"))
              .where(F.col("df") >= min_posts).select("term"))
-    counts = (terms.join(vocab, on="term", how="left_semi").groupBy("post_id", "term").agg(F.count("*").alias("n"))
+    # A very common term is a hot join key; the vocabulary is broadcast when its size allows.
+    counts = (join_dimension(terms, vocab, "term", how="left_semi").groupBy("post_id", "term").agg(F.count("*").alias("n"))
               .groupBy("post_id").agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("term", "n")))).alias("m")))
     empty = F.create_map().cast("map<string,bigint>")
     return (p.join(counts, on="post_id", how="left")

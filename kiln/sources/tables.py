@@ -1,7 +1,7 @@
 """Loading the platform's raw tables.
 
 Each raw table is one Parquet dataset named after the table inside a data folder.  The
-schemas below are the declared contracts of those tables; readers that take text or JSON
+schemas below are the declared shapes of those tables; readers that take text or JSON
 inputs apply them instead of inferring types.
 """
 
