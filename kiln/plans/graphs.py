@@ -244,3 +244,8 @@ def weighted_distances(spark: SparkSession, data_dir: str, source: int = 1) -> D
     """Cheapest weighted path cost from ``source`` to every reachable user, with its hop count."""
     _, edges = follower_graph(spark, data_dir)
     return G.weighted_distances(edges, source).select(F.col("id").alias("user_id"), "cost", "hops")
+
+COMMUNITY_MEMBERS_SQL = "WITH c AS (" + CONNECTED_COMPONENTS_SQL + """),
+s AS (SELECT component, COUNT(*) AS size FROM c GROUP BY component ORDER BY size DESC, component LIMIT 5)
+SELECT user_id, component FROM c WHERE component IN (SELECT component FROM s)
+"""

@@ -88,6 +88,11 @@ def validation_totals(report: DataFrame) -> DataFrame:
         .withColumn("valid_pct", F.round(F.col("valid") * 100.0 / F.col("total"), 2))
 
 
+def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total customer records, valid records and the valid percentage."""
+    return validation_totals(validation_report(spark, data_dir))
+
+
 VALIDATION_REPORT_SQL = "WITH v AS (" + VALIDATE_SHOPPERS_SQL + """)
 SELECT age_ok, salary_ok, email_ok, name_ok, COUNT(*) AS rows, ROUND(COUNT(*) * 100.0 / (SELECT COUNT(*) FROM v), 2) AS share_pct
 FROM v GROUP BY 1, 2, 3, 4
@@ -293,3 +298,8 @@ def _field_change_sql() -> str:
 
 
 FIELD_CHANGE_LOG_SQL = _field_change_sql()
+
+VALIDATION_SUMMARY_SQL = "WITH v AS (" + VALIDATE_SHOPPERS_SQL + """)
+SELECT COUNT(*) AS total, COUNT(*) FILTER (WHERE is_valid) AS valid,
+       ROUND(COUNT(*) FILTER (WHERE is_valid) * 100.0 / COUNT(*), 2) AS valid_pct FROM v
+"""

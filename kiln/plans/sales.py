@@ -52,6 +52,7 @@ def revenue_by_category_frames(purchases: DataFrame, products: DataFrame, year:
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """Revenue per product category for ``year``: the flagship star join of sales to the catalogue."""
     return revenue_by_category_frames(read_table(spark, data_dir, "purchases"),
                                       read_table(spark, data_dir, "products"), year)
 
@@ -561,6 +562,18 @@ def segment_purchase_totals(report: DataFrame) -> DataFrame:
         F.avg("avg_amount").alias("mean_of_group_means"))
 
 
+def segment_purchase_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overall figures of the segment report: purchases, revenue, the true mean amount and the
+    mean of the rounded group means, named apart because they differ."""
+    return segment_purchase_totals(segment_purchases(spark, data_dir))
+
+
+SEGMENT_PURCHASE_OVERVIEW_SQL = "WITH g AS (" + SEGMENT_PURCHASES_SQL.format(as_of="2024-04-01") + """)
+SELECT SUM(purchases) AS purchases, SUM(revenue) AS revenue, CAST(SUM(revenue) AS DOUBLE) / SUM(purchases) AS true_mean_amount,
+       AVG(avg_amount) AS mean_of_group_means FROM g
+"""
+
+
 def segment_top_groups(report: DataFrame, k: int = 5) -> DataFrame:
     return report.orderBy(F.desc("revenue"), "segment", "category", "band").limit(k)
 
@@ -683,6 +696,7 @@ def latest_totals_frames(wide: DataFrame, k: int = 10) -> DataFrame:
 
 
 def latest_totals(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Top ``k`` stores by cumulative sales on the last day of the wide table, plus the grand total."""
     return latest_totals_frames(cumulative_wide_table(spark, data_dir), k)
 
 

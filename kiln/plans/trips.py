@@ -45,6 +45,7 @@ def describe_frames(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, minimum and maximum of each numeric trip column."""
     return describe_frames(_trips(spark, data_dir), NUMERIC_TRIP_COLUMNS)
 
 
