@@ -187,7 +187,7 @@ def community_members(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     """Members (component, user_id) of the ``k`` largest connected groups."""
     comps = connected_components(spark, data_dir)
     top = community_summary(spark, data_dir, k).select("component")
-    return comps.join(F.broadcast(top), on="component", how="left_semi")
+    return comps.join(F.broadcast(top), on="component", how="left_semi").select("user_id", "component")
 
 
 COMMUNITY_SUMMARY_SQL = "WITH c AS (" + CONNECTED_COMPONENTS_SQL + """),
