@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.operators.joins import join_dimension, join_hot_split
+from kiln.operators.reshape import band
 from kiln.operators.windows import sliced_running_sum, trailing_mean
 from kiln.plans.common import as_date, month_label, sales, year_bounds
 from kiln.session import use_utc, work_path
@@ -517,8 +518,8 @@ def segment_purchases_sql(as_of: str = "2024-04-01") -> str:
 
 
 def _amount_band() -> F.Column:
-    a = F.col("amount")
-    return F.when(a < 20, "low").when(a < 100, "mid").when(a >= 100, "high")
+    """low below 20, mid from 20 up to (not including) 100, high from 100."""
+    return band("amount", [20, 100], ["low", "mid", "high"], closed="left")
 
 
 def segment_purchases(spark: SparkSession, data_dir: str, as_of: str | dt.date = "2024-04-01") -> DataFrame:
