@@ -54,16 +54,24 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.01, fraction: float = 0.0
 
 
 def join_hot_split(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                   keys: list | None = None, share: float = 0.01) -> DataFrame:
+                   keys: list | None = None, share: float = 0.01,
+                   sample_from: DataFrame | None = None) -> DataFrame:
     """Equi-join on one key that tolerates a few very frequent keys in ``fact``.
 
     Rows of hot keys join a broadcast copy of the dimension rows for just those keys (a
     bounded set); the other rows take an ordinary shuffled join.  ``dim`` must hold at most
     one row per key for the hot part to stay small.  ``how`` is ``inner`` or ``left``.
+
+    Hot keys are estimated from ``sample_from`` when given: pass the raw table ``fact`` was
+    derived from, so the sample does not first run ``fact``'s own shuffles.
     """
     if how not in ("inner", "left"):
         raise ValueError("join_hot_split supports inner and left joins")
-    hot = hot_keys(fact, key, share=share) if keys is None else list(keys)
+    if keys is None:
+        source = sample_from if sample_from is not None else fact
+        hot = hot_keys(source, key, share=share)
+    else:
+        hot = list(keys)
     if not hot:
         return fact.join(dim, on=key, how=how)
     is_hot: Column = F.col(key).isin(hot)

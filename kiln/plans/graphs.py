@@ -60,11 +60,12 @@ def follow_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     joined through a broadcast of their few handle rows.
     """
     vertices, edges = follower_graph(spark, data_dir)
+    raw = read_table(spark, data_dir, "follows")
     handles = vertices.select("id", "handle")
     with_src = join_hot_split(edges, handles.withColumnRenamed("id", "src").withColumnRenamed("handle", "src_handle"),
-                              "src", how="left")
+                              "src", how="left", sample_from=raw)
     both = join_hot_split(with_src, handles.withColumnRenamed("id", "dst").withColumnRenamed("handle", "dst_handle"),
-                          "dst", how="left")
+                          "dst", how="left", sample_from=raw)
     return both.select("src", "src_handle", "dst", "dst_handle", "weight", "created_at")
 
 

@@ -591,9 +591,11 @@ def skewed_join(spark: SparkSession, data_dir: str) -> DataFrame:
     Hot customer keys are detected from a sample and joined through a broadcast of their few
     customer rows; all other sales take the shuffled join.
     """
+    raw = read_table(spark, data_dir, "purchases")
     s = sales(spark, data_dir, "customer_id", "amount").where(F.col("customer_id").isNotNull())
     people = read_table(spark, data_dir, "shoppers").select("customer_id", "segment", "city")
-    return join_hot_split(s, people, "customer_id").select("sale_id", "customer_id", "segment", "city", "amount")
+    return (join_hot_split(s, people, "customer_id", sample_from=raw)
+            .select("sale_id", "customer_id", "segment", "city", "amount"))
 
 
 # --------------------------------------------------------------------------------------
@@ -671,7 +673,7 @@ def counter_series_report(spark: SparkSession, data_dir: str, output: str | None
     """
     report = counter_series_frames(cumulative_wide_table(spark, data_dir), k)
     path = output or work_path(spark, "counter-series")
-    report.write.mode("overwrite").partitionBy("store_id").parquet(path)
+    report.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("store_id").parquet(path)
     back = spark.read.parquet(path)
     return back.select(F.col("store_id").cast("int").alias("store_id"), "day", "cumulative", "daily_new", "smoothed")
 

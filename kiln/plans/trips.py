@@ -197,7 +197,7 @@ def trip_monthly_etl(spark: SparkSession, data_dir: str, output: str | None = No
     use_utc(spark)
     path = output or work_path(spark, "trips-by-date")
     trips = _trips(spark, data_dir).withColumn("pickup_date", F.to_date("pickup_ts"))
-    (trips.repartitionByRange("pickup_ts").write.mode("overwrite")
+    (trips.repartitionByRange("pickup_ts").write.mode("overwrite").option("partitionOverwriteMode", "static")
      .option("maxRecordsPerFile", 1_000_000).partitionBy("pickup_date").parquet(path))
     back = spark.read.parquet(path)
     return (back.groupBy(F.year("pickup_ts").alias("year"), F.month("pickup_ts").alias("month"))

@@ -179,7 +179,7 @@ def backfill_daily_sales(spark: SparkSession, data_dir: str, start: str = "2024-
     path = output or work_path(spark, "daily-sales")
     p = read_table(spark, data_dir, "purchases")
     first = daily_region_summary(p.where(F.col("loaded_at") < F.lit(cut).cast("timestamp")))
-    first.write.mode("overwrite").partitionBy("day").parquet(path)
+    first.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(path)
     backfill(p, path, start, end)
     backfill(p, path, start, end)
     back = spark.read.parquet(path)

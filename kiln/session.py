@@ -16,6 +16,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Settings every job relies on.  Partition overwrites default to dynamic (replace only the
+# partitions written); jobs that must replace a whole folder say so on their writer.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
