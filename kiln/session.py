@@ -10,7 +10,6 @@ session without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -82,11 +81,3 @@ def work_path(spark: SparkSession, job: str) -> str:
     """A fresh folder name for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/kiln-work/{job}-{uuid.uuid4().hex[:12]}"
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can read a local folder Spark wrote."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
