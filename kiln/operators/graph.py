@@ -85,7 +85,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     """Label each vertex with the smallest vertex id connected to it, ignoring direction.
 
     Minimum-label propagation where only vertices whose label changed in the last round send
-    messages, so late rounds touch only the still-active frontier.
+    messages, so late rounds touch only the still-active frontier.  It needs as many rounds as
+    the graph's diameter; ``connected_components_star`` bounds rounds for long chains.
     """
     nbr = _checkpoint(undirected(edges, drop_loops=True).distinct())
     labels = _checkpoint(vertices.select("id", F.col("id").alias("label")))
@@ -103,6 +104,47 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
+def _canonical(pairs: DataFrame) -> DataFrame:
+    """Distinct undirected pairs as (a, b) with a > b; loops dropped."""
+    return (pairs.where(F.col("src") != F.col("dst"))
+            .select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct())
+
+
+def _large_star(e: DataFrame) -> DataFrame:
+    """Connect every neighbour larger than u to the smallest of u and its neighbours."""
+    both = e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+        e.select(F.col("b").alias("u"), F.col("a").alias("v")))
+    m = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u"))
+    out = both.where(F.col("v") > F.col("u")).join(m, on="u").select(F.col("v").alias("src"), F.col("m").alias("dst"))
+    return _canonical(out)
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    """Connect u and each of its smaller neighbours to the smallest of them."""
+    m = e.groupBy(F.col("a").alias("u")).agg(F.min("b").alias("m"))
+    out = (e.join(m, e["a"] == m["u"]).select(F.col("b").alias("src"), F.col("m").alias("dst"))
+           .unionByName(m.select(F.col("u").alias("src"), F.col("m").alias("dst"))))
+    return _canonical(out)
+
+
+def connected_components_star(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """Smallest vertex id per connected component by alternating large-star and small-star
+    rounds (Kiveris et al., 2014): O(log n) rounds even on long chains, each a few joins and
+    aggregations, with no neighbour lists gathered into one row."""
+    e = _checkpoint(_canonical(edges.select("src", "dst")))
+    for _ in range(max_rounds):
+        nxt = _checkpoint(_small_star(_large_star(e)))
+        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        e = nxt
+        if changed == 0:
+            break
+    else:
+        raise RuntimeError(f"star contraction did not converge in {max_rounds} rounds")
+    roots = e.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("root"))
+    return (vertices.select("id").join(roots, on="id", how="left")
+            .select("id", F.coalesce("root", "id").alias("label")))
+
+
 def label_propagation(vertices: DataFrame, edges: DataFrame, rounds: int = 5) -> DataFrame:
     """Synchronous label propagation: each vertex with neighbours takes the label most frequent
     among them in the previous round (multiplicity counts; ties to the lowest label)."""

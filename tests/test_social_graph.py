@@ -124,3 +124,22 @@ def test_weighted_distances_match_dijkstra(spark):
                 heapq.heappush(heap, (cand[0], cand[1], y))
     got = {r.user_id: (r.cost, r.hops) for r in GR.weighted_distances(spark, d).collect()}
     assert got == best
+
+
+def test_star_components_match_propagation(spark):
+    vertices, edges = GR.follower_graph(spark, data_dir("odd"))
+    a = {r.id: r.label for r in G.connected_components(vertices, edges).collect()}
+    b = {r.id: r.label for r in G.connected_components_star(vertices, edges).collect()}
+    assert a == b
+
+
+def test_star_components_on_a_long_chain(spark):
+    n = 3000
+    order = list(range(1, n + 1))
+    import random
+    random.Random(3).shuffle(order)
+    chain = [(order[i], order[i + 1], 1) for i in range(n - 1)] + [(n + 5, n + 6, 1)]
+    v, e = _graph(spark, chain, n + 7)
+    got = {r.id: r.label for r in G.connected_components_star(v, e).collect()}
+    assert all(got[i] == 1 for i in range(1, n + 1))
+    assert got[n + 5] == n + 5 and got[n + 6] == n + 5 and got[n + 7] == n + 7
