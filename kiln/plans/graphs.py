@@ -163,9 +163,12 @@ def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user labelled with the smallest user id connected to it, direction ignored."""
+    """Each user labelled with the smallest user id connected to it, direction ignored.
+
+    Uses star contraction, whose number of rounds stays logarithmic even for long chains.
+    """
     vertices, edges = follower_graph(spark, data_dir)
-    return G.connected_components(vertices, edges).select(F.col("id").alias("user_id"), F.col("label").alias("component"))
+    return G.connected_components_star(vertices, edges).select(F.col("id").alias("user_id"), F.col("label").alias("component"))
 
 
 CONNECTED_COMPONENTS_SQL = "WITH RECURSIVE " + GRAPH_VERTICES_SQL + """,
