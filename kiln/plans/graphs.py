@@ -188,9 +188,10 @@ def community_summary(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
 
 
 def community_members(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Members (component, user_id) of the ``k`` largest connected groups."""
+    """Members (user_id, component) of the ``k`` largest connected groups."""
     comps = connected_components(spark, data_dir)
-    top = community_summary(spark, data_dir, k).select("component")
+    top = (comps.groupBy("component").agg(F.count("*").alias("size"))
+           .orderBy(F.desc("size"), "component").limit(k).select("component"))
     return comps.join(F.broadcast(top), on="component", how="left_semi").select("user_id", "component")
 
 
