@@ -53,16 +53,30 @@ def incremental_import_frames(target: DataFrame, source: DataFrame, last_value:
     return merged, mark
 
 
-def incremental_import(spark: SparkSession, data_dir: str, last_value: str = "2024-03-01T00:00:00Z") -> DataFrame:
+def incremental_import(spark: SparkSession, data_dir: str, last_value: str = "2024-03-01T00:00:00Z",
+                       marks: str | None = None) -> DataFrame:
     """Newest change row per customer after pulling rows since ``last_value`` into a target
-    that held the newest rows before it.  The filter on ``modified_at`` reaches the Parquet scan."""
+    that held the newest rows before it.  The filter on ``modified_at`` reaches the Parquet scan.
+
+    The next high-water mark (the largest ``modified_at`` pulled) is appended to the ``marks``
+    table (a fresh folder under the shared folder when not given), so the next run can start
+    from it.
+    """
     use_utc(spark)
     feed = read_table(spark, data_dir, "profile_updates")
     target = newest_changes(feed.where(F.col("modified_at") < F.lit(last_value).cast("timestamp")))
-    merged, _ = incremental_import_frames(target, feed, last_value)
+    merged, mark = incremental_import_frames(target, feed, last_value)
+    (mark.select(F.lit(last_value).cast("timestamp").alias("pulled_from"), "next_mark",
+                 F.current_timestamp().alias("recorded_at"))
+     .write.mode("append").parquet(marks or work_path(spark, "import-marks")))
     return merged.select("customer_id", "modified_at", "op", *PROFILE_FIELDS)
 
 
+def latest_mark(spark: SparkSession, marks: str):
+    """The high-water mark recorded by the latest incremental run."""
+    return spark.read.parquet(marks).orderBy(F.desc("recorded_at")).first()["next_mark"]
+
+
 INCREMENTAL_IMPORT_SQL = """
 WITH r AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY modified_at DESC,
               CASE op WHEN 'D' THEN 3 WHEN 'U' THEN 2 WHEN 'I' THEN 1 ELSE 0 END DESC,

@@ -108,3 +108,11 @@ def test_backfill_is_repeatable(spark, tmp_path):
     W.backfill(spark.read.parquet(f"{d}/purchases.parquet"), path, "2024-02-01", "2024-02-07")
     again = sorted(map(tuple, spark.read.parquet(path).select("day", "region", "sales", "revenue").collect()))
     assert [(str(a), *b) for a, *b in snapshot] == [(str(a), *b) for a, *b in again]
+
+
+def test_incremental_import_records_next_mark(spark, tmp_path):
+    d = data_dir("odd")
+    marks = str(tmp_path / "marks")
+    W.incremental_import(spark, d, marks=marks)
+    feed = spark.read.parquet(f"{d}/profile_updates.parquet")
+    assert W.latest_mark(spark, marks) == feed.agg(F.max("modified_at")).first()[0]
