@@ -1,7 +1,6 @@
 """Model jobs checked by held-out quality and by the laws their outputs must satisfy."""
 
 import numpy as np
-import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
