@@ -269,6 +269,7 @@ def cluster_variants(spark: SparkSession, data_dir: str, k: int = 3) -> DataFram
 # --------------------------------------------------------------------------------------
 
 def fare_regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test RMSE and R² of the three fare regressors."""
     t = read_table(spark, data_dir, "trips")
     minutes = (F.unix_micros("dropoff_ts") - F.unix_micros("pickup_ts")) / 60_000_000.0
     kept = (t.withColumn("duration_min", minutes).where((F.col("distance") > 0) & (F.col("total") > 0)

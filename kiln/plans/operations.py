@@ -135,6 +135,7 @@ def sensor_window_stats_frames(readings: DataFrame, size: str = "5 minutes") ->
 
 
 def sensor_window_stats_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-sensor five-minute temperature statistics over the stored readings (the batch form of the stream job)."""
     return sensor_window_stats_frames(_readings(spark, data_dir))
 
 

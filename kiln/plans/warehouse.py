@@ -106,6 +106,7 @@ def merge_changes(shoppers: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def merge_profile_updates_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer table with the newest change of each key applied (not yet written)."""
     shoppers = read_table(spark, data_dir, "shoppers")
     return merge_changes(shoppers, newest_changes(read_table(spark, data_dir, "profile_updates")))
 
