@@ -92,8 +92,8 @@ def temperature_report(spark: SparkSession, data_dir: str, hot: float = 30.0) ->
     sites = r.groupBy("site").agg(F.count("*").alias("readings"), F.avg("temperature").alias("avg_temperature"))
     t = F.col("avg_temperature")
     banded = sites.withColumn("band", F.when(t < 10, "cold").when(t > hot, "hot").otherwise("mild"))
-    any_hot = banded.agg(F.bool_or(F.col("band") == "hot").alias("a")).first()["a"] or False
-    return banded.withColumn("alert", F.lit(bool(any_hot)))
+    # One row per site: the flag is a window over that small table, not a second pass.
+    return banded.withColumn("alert", F.bool_or(F.col("band") == "hot").over(Window.partitionBy()))
 
 
 TEMPERATURE_REPORT_SQL = """

@@ -290,6 +290,11 @@ def co_purchased_products(spark: SparkSession, data_dir: str, min_baskets: int =
     p = read_table(spark, data_dir, "purchases")
     baskets = (p.where(F.col("customer_id").isNotNull() & ~F.col("customer_id").isin(list(shared_accounts)))
                .select("customer_id", F.to_date("sold_at").alias("d"), "product_id").distinct())
+    # A pair can reach ``min_baskets`` only if both products do: products in fewer baskets are
+    # dropped before the self-join, which shrinks the pairs emitted without changing the result.
+    frequent = (baskets.groupBy("product_id").agg(F.count("*").alias("n"))
+                .where(F.col("n") >= min_baskets).select("product_id"))
+    baskets = join_dimension(baskets, frequent, "product_id", how="left_semi")
     a = baskets.withColumnRenamed("product_id", "product_a")
     b = baskets.withColumnRenamed("product_id", "product_b")
     pairs = a.join(b, on=["customer_id", "d"]).where(F.col("product_a") < F.col("product_b"))
