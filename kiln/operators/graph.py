@@ -21,6 +21,14 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _by_source(edges: DataFrame) -> DataFrame:
+    """Edges hash-partitioned by ``src`` and checkpointed once: a checkpoint keeps its
+    partitioning, so joining them with per-vertex state keyed by ``src`` in later rounds shuffles
+    only the (smaller) state, never the edges again."""
+    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _checkpoint(edges.repartition(n, "src"))
+
+
 def undirected(edges: DataFrame, drop_loops: bool = True) -> DataFrame:
     """Each edge in both directions as (src, dst); loops optionally dropped, multiplicity kept."""
     e = edges.select("src", "dst")
@@ -51,8 +59,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 1e-4, reset: fl
     per round, and lineage never spans more than one block.
     """
     out_deg = edges.groupBy("src").agg(F.count("*").alias("outdeg"))
-    weighted = _checkpoint(edges.select("src", "dst").join(out_deg, on="src")
-                           .select("src", "dst", (1.0 / F.col("outdeg")).alias("w")))
+    weighted = _by_source(edges.select("src", "dst").join(out_deg, on="src")
+                          .select("src", "dst", (1.0 / F.col("outdeg")).alias("w")))
     ids = _checkpoint(vertices.select("id"))
 
     def step(ranks: DataFrame) -> DataFrame:
@@ -88,7 +96,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     messages, so late rounds touch only the still-active frontier.  It needs as many rounds as
     the graph's diameter; ``connected_components_star`` bounds rounds for long chains.
     """
-    nbr = _checkpoint(undirected(edges, drop_loops=True).distinct())
+    nbr = _by_source(undirected(edges, drop_loops=True).distinct())
     labels = _checkpoint(vertices.select("id", F.col("id").alias("label")))
     active = labels
     for _ in range(max_rounds):
@@ -148,7 +156,7 @@ def connected_components_star(vertices: DataFrame, edges: DataFrame, max_rounds:
 def label_propagation(vertices: DataFrame, edges: DataFrame, rounds: int = 5) -> DataFrame:
     """Synchronous label propagation: each vertex with neighbours takes the label most frequent
     among them in the previous round (multiplicity counts; ties to the lowest label)."""
-    nbr = _checkpoint(undirected(edges, drop_loops=True))
+    nbr = _by_source(undirected(edges, drop_loops=True))
     labels = _checkpoint(vertices.select("id", F.col("id").alias("label")))
     for _ in range(rounds):
         counts = (nbr.join(labels.withColumnRenamed("id", "src"), on="src")
