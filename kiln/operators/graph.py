@@ -21,12 +21,12 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _by_source(edges: DataFrame) -> DataFrame:
-    """Edges hash-partitioned by ``src`` and checkpointed once: a checkpoint keeps its
-    partitioning, so joining them with per-vertex state keyed by ``src`` in later rounds shuffles
+def _by_source(edges: DataFrame, key: str = "src") -> DataFrame:
+    """Edges hash-partitioned by ``key`` and checkpointed once: a checkpoint keeps its
+    partitioning, so joining them with per-vertex state on ``key`` in later rounds shuffles
     only the (smaller) state, never the edges again."""
     n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return _checkpoint(edges.repartition(n, "src"))
+    return _checkpoint(edges.repartition(n, key))
 
 
 def undirected(edges: DataFrame, drop_loops: bool = True) -> DataFrame:
@@ -176,7 +176,7 @@ def hop_distances(vertices: DataFrame, edges: DataFrame, landmarks: list[int],
     only the newly reached frontier each round.
     """
     spark = vertices.sparkSession
-    rev = _checkpoint(edges.select(F.col("dst").alias("at"), F.col("src").alias("id")).distinct())
+    rev = _by_source(edges.select(F.col("dst").alias("at"), F.col("src").alias("id")).distinct(), "at")
     seeds = spark.createDataFrame([(int(l),) for l in landmarks], "landmark long")
     known = _checkpoint(vertices.join(seeds, vertices["id"] == seeds["landmark"])
                         .select("id", "landmark", F.lit(0).alias("hops")))
@@ -203,7 +203,7 @@ def weighted_distances(edges: DataFrame, source: int, max_rounds: int = 100_000)
     Bellman-Ford relaxation from the vertices improved in the previous round only.
     """
     spark = edges.sparkSession
-    e = _checkpoint(edges.groupBy("src", "dst").agg(F.min("weight").cast("bigint").alias("w")))
+    e = _by_source(edges.groupBy("src", "dst").agg(F.min("weight").cast("bigint").alias("w")))
     best = _checkpoint(spark.createDataFrame([(int(source), 0, 0)], "id long, cost long, hops long"))
     changed = best
     for _ in range(max_rounds):
