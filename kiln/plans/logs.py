@@ -249,8 +249,7 @@ def enrich_ip_frames(access: DataFrame, ranges: DataFrame, client: str = "client
          .withColumn("_hi", ipv4_to_long(F.col("end_ip")))
          .withColumn("_block", F.explode(F.sequence(F.shiftright("_lo", shift), F.shiftright("_hi", shift)))))
     a = (access.withColumn("_ip", ipv4_to_long(F.col(client)))
-         .withColumn("_block", F.shiftright("_ip", shift))
-         .withColumn("_row", F.monotonically_increasing_id()))
+         .withColumn("_block", F.shiftright("_ip", shift)))
     loc_cols = [c for c in ranges.columns if c not in ("start_ip", "end_ip")]
     lookup = r.select("_block", "_lo", "_hi", *loc_cols)
     # One busy address block would be a hot join key; the range table is small and is
@@ -259,7 +258,7 @@ def enrich_ip_frames(access: DataFrame, ranges: DataFrame, client: str = "client
         lookup = F.broadcast(lookup)
     cond = (a["_block"] == lookup["_block"]) & a["_ip"].between(lookup["_lo"], lookup["_hi"])
     joined = a.join(lookup, on=cond, how="left")
-    return joined.drop("_ip", "_block", "_lo", "_hi", "_row")
+    return joined.drop("_ip", "_block", "_lo", "_hi")
 
 
 def error_bursts(app_lines: DataFrame, size: str = "1 hour", slide: str = "5 minutes",
