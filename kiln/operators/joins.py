@@ -44,13 +44,17 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.01, fraction: float = 0.0
     bounded whatever the data size.  Null keys are never returned.
     """
     sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
-    counted = sample.groupBy(key).count()
-    total = sample.count()
-    if total == 0:
-        return []
-    rows = (counted.where(F.col("count") > share * total)
-            .orderBy(F.desc("count")).limit(limit).collect())
-    return [r[key] for r in rows]
+    # Per-key counts of the sample are computed once and reused for the total and the pick.
+    counted = sample.groupBy(key).count().cache()
+    try:
+        total = counted.agg(F.sum("count")).first()[0] or 0
+        if total == 0:
+            return []
+        rows = (counted.where(F.col("count") > share * total)
+                .orderBy(F.desc("count")).limit(limit).collect())
+        return [r[key] for r in rows]
+    finally:
+        counted.unpersist()
 
 
 def join_hot_split(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
