@@ -54,6 +54,7 @@ def geometric_mean(col: str | Column) -> Column:
 
 
 def positive_count(col: str | Column) -> Column:
+    """Number of positive values of ``col`` (the count behind ``geometric_mean``)."""
     x = F.col(col) if isinstance(col, str) else col
     return F.count(F.when(x > 0, F.lit(1)))
 
@@ -75,4 +76,5 @@ class TagPositions:
 
 
 def register_tag_positions(spark: SparkSession, name: str = "tag_positions") -> None:
+    """Make the table function callable from SQL as ``name(product_id, tags)``."""
     spark.udtf.register(name, TagPositions)

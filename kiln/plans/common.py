@@ -20,6 +20,7 @@ def distinct_sales(purchases: DataFrame, *columns: str) -> DataFrame:
 
 
 def sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """One row per sale of the purchases table in ``data_dir``, with the listed columns."""
     return distinct_sales(read_table(spark, data_dir, "purchases"), *columns)
 
 
@@ -29,12 +30,15 @@ def utc_ts(text: str) -> Column:
 
 
 def year_bounds(year: int) -> tuple[Column, Column]:
+    """Start of ``year`` and of the next year, as UTC timestamps."""
     return utc_ts(f"{year}-01-01 00:00:00"), utc_ts(f"{year + 1}-01-01 00:00:00")
 
 
 def month_label(ts: str) -> Column:
+    """'yyyy-MM' of a timestamp column (UTC)."""
     return F.date_format(F.col(ts), "yyyy-MM")
 
 
 def as_date(value: str | dt.date) -> dt.date:
+    """A date from a date or an ISO text."""
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)

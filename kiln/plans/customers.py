@@ -307,6 +307,7 @@ FROM s GROUP BY region
 # --------------------------------------------------------------------------------------
 
 def clean_records_frames(shoppers: DataFrame) -> DataFrame:
+    """Upper-cased trimmed names, zero-filled salaries and join year and month."""
     return shoppers.select(
         "customer_id", F.upper(utrim("name")).alias("name"), "joined_on",
         F.coalesce("salary", F.lit(0)).alias("salary"),

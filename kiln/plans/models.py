@@ -52,10 +52,12 @@ def _scored(pred: DataFrame, key: str = "customer_id") -> DataFrame:
 
 
 def fit_churn_model(train: DataFrame) -> PipelineModel:
+    """Logistic churn pipeline fitted on the training rows."""
     return logistic_pipeline(CHURN_NUMERIC, CHURN_CATEGORICAL).fit(train)
 
 
 def churn_report(spark: SparkSession, data_dir: str) -> dict:
+    """Test area under ROC of the churn model."""
     train, test = split_by_key(churn_frame(spark, data_dir), "customer_id")
     auc = area_under_roc(fit_churn_model(train).transform(test))
     log.info("churn model test area under ROC: %.4f", auc)
@@ -81,6 +83,7 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, model_path: str | No
 
 
 def tree_models_report(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
+    """(importance per input feature, test AUC of the tree and the forest)."""
     train, test = split_by_key(churn_frame(spark, data_dir), "customer_id")
     stages = feature_stages(CHURN_NUMERIC, CHURN_CATEGORICAL)
     tree = Pipeline(stages=[*stages, DecisionTreeClassifier(labelCol="label", seed=SEED, maxDepth=6, minInstancesPerNode=50)]).fit(train)
@@ -148,6 +151,7 @@ def _grid(lr: LogisticRegression):
 
 
 def model_selection_report(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
+    """(cross-validated AUC per grid point, best test AUC and the split's choice)."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     train, test = split_by_key(churn_frame(spark, data_dir), "customer_id")
     lr = LogisticRegression(labelCol="label", maxIter=100)
@@ -197,6 +201,7 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------------------
 
 def segment_report(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
+    """(confusion matrix, named accuracy and weighted F1) of the segment model."""
     s = read_table(spark, data_dir, "shoppers").where(F.col("segment").isNotNull())
     df = prepare(s.select("customer_id", *CHURN_NUMERIC, "segment"), CHURN_NUMERIC, ())
     train, test = split_by_key(df, "customer_id")
@@ -230,6 +235,7 @@ def cluster_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_clusters_report(spark: SparkSession, data_dir: str, k: int = 3) -> tuple[DataFrame, dict]:
+    """(cluster per customer, centroids and silhouette)."""
     data = cluster_input(spark, data_dir)
     model = KMeans(k=k, seed=SEED, maxIter=200, tol=1e-9).fit(data)
     out = model.transform(data)
@@ -300,6 +306,7 @@ PCA_FEATURES = ("distance", "fare", "tip", "total")
 
 
 def trip_pca_model(spark: SparkSession, data_dir: str):
+    """(fitted PCA over standardised trip features, the standardised rows)."""
     t = read_table(spark, data_dir, "trips")
     raw = VectorAssembler(inputCols=list(PCA_FEATURES), outputCol="raw").transform(t)
     z = StandardScaler(inputCol="raw", outputCol="z", withMean=True, withStd=True).fit(raw).transform(raw)
@@ -339,6 +346,7 @@ HOST_FEATURES = ("cpu", "memory", "disk_io", "network")
 
 
 def failure_risk_report(spark: SparkSession, data_dir: str, cut: float = 0.7) -> tuple[DataFrame, dict]:
+    """(latest-sample risk per host, test AUC of the failure forest)."""
     use_utc(spark)
     s = (read_table(spark, data_dir, "host_metrics").dropDuplicates(["host", "ts"]).dropna(subset=list(HOST_FEATURES))
          .withColumn("label", F.col("failed").cast("double")))

@@ -60,6 +60,7 @@ def quarantine(flagged: DataFrame, path: str) -> None:
 
 
 def validate_and_split(spark: SparkSession, data_dir: str, output: str | None = None) -> str:
+    """Write valid and invalid customer rows apart and return the folder."""
     path = output or work_path(spark, "customers-validated")
     quarantine(validation_flags(read_table(spark, data_dir, "shoppers")), path)
     return path
@@ -260,6 +261,7 @@ def verify_integrity(current: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def integrity_counts(verdicts: DataFrame) -> DataFrame:
+    """Days per integrity status."""
     return verdicts.groupBy("status").agg(F.count("*").alias("days"))
 
 

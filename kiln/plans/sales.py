@@ -38,6 +38,7 @@ GROUP BY p.category
 
 
 def revenue_by_category_sql(year: int = 2024) -> str:
+    """The revenue report as SQL for ``year``."""
     return REVENUE_BY_CATEGORY_SQL.format(year=year, next_year=year + 1)
 
 
@@ -519,6 +520,7 @@ FROM j GROUP BY 1, 2, 3
 
 
 def segment_purchases_sql(as_of: str = "2024-04-01") -> str:
+    """The segment report as SQL for ``as_of``."""
     return SEGMENT_PURCHASES_SQL.format(as_of=as_of)
 
 
@@ -581,6 +583,7 @@ SELECT SUM(purchases) AS purchases, SUM(revenue) AS revenue, CAST(SUM(revenue) A
 
 
 def segment_top_groups(report: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` segment groups with the highest revenue."""
     return report.orderBy(F.desc("revenue"), "segment", "category", "band").limit(k)
 
 

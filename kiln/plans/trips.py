@@ -73,6 +73,7 @@ CORRELATE_FEATURES = ("distance", "fare", "tip", "passengers")
 
 
 def correlate_with_frames(df: DataFrame, features: tuple[str, ...], target: str) -> DataFrame:
+    """One row per feature with its Pearson correlation with ``target``."""
     one = df.agg(*[F.struct(F.lit(f).alias("feature"), _pair_corr(f, target).alias("corr")).alias(f)
                    for f in features])
     return one.select(F.inline(F.array(*[F.col(f) for f in features])))

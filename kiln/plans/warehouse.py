@@ -222,6 +222,7 @@ def _database(spark: SparkSession, name: str) -> str:
 
 
 def monthly_category_summary(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales and exact revenue per month and product category (copies of a sale count once)."""
     s = purchases.select("sale_id", "sold_at", "product_id", "amount").dropDuplicates(["sale_id"])
     j = join_dimension(s, products.select("product_id", "category"), "product_id")
     return (j.groupBy(F.date_format("sold_at", "yyyy-MM").alias("month"), "category")
@@ -408,6 +409,7 @@ def write_format(df: DataFrame, path: str, fmt: str, codec: str, mode: str = "er
 
 
 def read_format(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
+    """Read a folder written by ``write_format`` with a declared schema."""
     r = spark.read.schema(schema)
     if fmt in ("csv", "tsv"):
         return r.options(**TEXT_OPTIONS, sep="," if fmt == "csv" else "\t").csv(path)
@@ -447,6 +449,7 @@ def compact_files(spark: SparkSession, src: str, dst: str, fmt: str = "parquet",
 
 
 def reconcile_counts(source_rows: int, target_rows: int, min_rows: int) -> str:
+    """'OK' when the counts agree and reach ``min_rows``, else 'FAILED'."""
     return "OK" if source_rows == target_rows and target_rows >= min_rows else "FAILED"
 
 

@@ -19,6 +19,7 @@ TABLE_NAMES = (
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a raw table's Parquet dataset inside ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
