@@ -26,7 +26,7 @@ BROADCAST_WINDOWS = 2_000_000
 #: A document is contaminated if at least one in so many of its words was hit.
 CONTAMINATED_ONE_IN = 20
 
-_WORD = r"([^\x00-\x2F\x3A-\x60\x7B-\x7F]+)"
+_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def normalised_words(text: str) -> Column:
@@ -34,7 +34,7 @@ def normalised_words(text: str) -> Column:
     column = F.coalesce(F.col(text), F.lit(""))
     lower = F.when(F.length(column) == F.octet_length(column), F.lower(column)).otherwise(
         F.translate(column, string.ascii_uppercase, string.ascii_lowercase))
-    return F.regexp_extract_all(lower, F.lit(_WORD), F.lit(1))
+    return F.array_remove(F.split(lower, _BETWEEN_WORDS), "")
 
 
 def _words_at(start: str, length: str | int) -> Column:
@@ -57,12 +57,13 @@ def window_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORD
     if windows.count() <= BROADCAST_WINDOWS:
         windows = F.broadcast(windows)
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), normalised_words("text").alias("words"))
-    at = texts.select("doc_id", "text_hash", "words", F.posexplode("words").alias("at", "word")).drop("word")
+    at = texts.select("doc_id", "text_hash", "words", F.posexplode_outer("words").alias("at", "word")).drop("word")
     found = None
     for size in sorted(sizes):  # one size, unless the benchmark has very short items
         keyed = at.where(F.col("at") + size <= F.size("words")).withColumn("key", F.xxhash64(_words_at("at", size)))
+        # The comparison of the words names both sides in one function, which keeps it out of the join's key.
         hits = (keyed.join(windows.where(F.col("size") == size), "key")
-                .where(F.col("gram") == _words_at("at", size))
+                .where(F.array_contains(F.array("gram"), _words_at("at", size)))
                 .select("doc_id", "text_hash", "at", "size", "items"))
         found = hits if found is None else found.unionAll(hits)
     return found if found is not None else at.select(

@@ -17,6 +17,7 @@ as separate texts.  Null ids take part in groups but never name one, unless a gr
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 from itertools import combinations
 
@@ -186,12 +187,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits:
 
 def keep_one_of_each_group(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, without near duplicates: of each group the document with
-    the smallest id stays.  Rows that share that id count as one document, of which one stays; without any id
-    in a group, one of its rows stays."""
-    firsts = (near_duplicate_groups(docs, words, max_bits)
-              .where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct())
-    kept = docs.join(firsts, docs["doc_id"].eqNullSafe(firsts["doc_id"]), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    the smallest id stays.  Of rows with the same id and text one stays; rows that share an id but not their text
+    are told apart.  A document without an id stays only where no document of its group has one."""
+    own, text = (f"{name}_{uuid.uuid4().hex}" for name in ("id", "text"))  # no column of docs is called so
+    stand_in = F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 60))  # for null: above all ids
+    keyed = docs.withColumns({own: F.coalesce(F.col("doc_id").cast("long"), stand_in), text: F.xxhash64("text")})
+    groups = near_duplicate_groups(keyed.select(F.col(own).alias("doc_id"), "text"), words, max_bits)
+    firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias(own)).distinct()
+    return keyed.join(firsts, own, "left_semi").dropDuplicates([own, text]).drop(own, text)
 
 
 def simhash_query(spark: SparkSession, data_dir: str) -> DataFrame:
