@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
-from kiln.llm.batches import record_batch, slices, texts
+from kiln.llm.batches import record_batch, slices
 from kiln.llm.storage import saved
-from kiln.llm.tokens import Encoder, tokenizer_path
+from kiln.llm.tokens import shared_encoder, tokenizer_path
 from kiln.sources.tables import read_table
 
 WINDOW = 1024
@@ -171,11 +171,10 @@ def cut_documents(docs: DataFrame, tokenizer: str | None = None, window: int = W
     arrow = to_arrow_schema(schema)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end, half = None, np.array([end_id], dtype="<u4").tobytes(), 2 * window
-        for batch in slices(batches, limit=4 << 20):
-            encoder = encoder or Encoder(definition.value)
+        encoder, end, half = shared_encoder(definition.value), np.array([end_id], dtype="<u4").tobytes(), 2 * window
+        for batch in slices(batches, limit=8 << 20):
             rows, owner = [], []
-            for i, ids in enumerate(encoder.encode(texts(batch))):
+            for i, ids in enumerate(encoder.encode(batch.column("text"))):
                 ids += end
                 for at in range(0, len(ids), 4 * window):
                     piece = ids[at:at + 4 * window]

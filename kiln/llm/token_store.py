@@ -30,9 +30,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from kiln.llm.batches import record_batch, slices, texts
+from kiln.llm.batches import record_batch, slices
 from kiln.llm.storage import saved
-from kiln.llm.tokens import Encoder, tokenizer_path
+from kiln.llm.tokens import shared_encoder, tokenizer_path
 from kiln.session import work_path
 from kiln.sources.tables import read_table
 
@@ -134,10 +134,10 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str | None = None, end
         part = TaskContext.get().partitionId()
         path, writer, written = f"{folder}/ids-{part:06d}.planes", None, []
         end = np.array([end_id], dtype="<u4").tobytes()
-        for batch in slices(batches, limit=4 << 20):
+        for batch in slices(batches, limit=8 << 20):
             if writer is None:
-                writer, encoder = _Writer(path, unit), Encoder(definition.value)
-            ids = encoder.encode(texts(batch))
+                writer, encoder = _Writer(path, unit), shared_encoder(definition.value)
+            ids = encoder.encode(batch.column("text"))
             for own in ids:
                 writer.add(own + end)
             written.append(record_batch(fields, batch.column("doc_id"), [len(own) // 4 + 1 for own in ids]))
