@@ -41,8 +41,14 @@ class Runs:
     def digest(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self._sums[end] - self._sums[start]) * self._inverse[start])
 
+    def every(self, length: int) -> np.ndarray:
+        """Digests of all runs of ``length`` symbols."""
+        sums = self._sums[length:] - self._sums[:-length]
+        return mix(sums * self._inverse[:len(sums)])
 
-_BYTES = mix(np.arange(1, 257, dtype=np.uint64))
+
+#: A digest for each byte value.
+BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[list(b" \t\n\x0b\x0c\r")] = True
 
@@ -54,4 +60,4 @@ def word_digests(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     start = np.flatnonzero(space[:-1] & ~space[1:]) + 1
     end = np.flatnonzero(~space[:-1] & space[1:]) + 1
     edges = np.cumsum([1, *(len(t) + 1 for t in texts)])
-    return Runs(_BYTES[data]).digest(start, end), np.diff(np.searchsorted(start, edges))
+    return Runs(BYTES[data]).digest(start, end), np.diff(np.searchsorted(start, edges))

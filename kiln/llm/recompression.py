@@ -24,7 +24,6 @@ A null text has no words.  A null id counts as larger than all others.  Rows wit
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
