@@ -12,7 +12,7 @@ again:
    landmark's surroundings repeat;
 4. remove the bytes found.
 
-Size and skew: surroundings that a batch holds several times are sent once.  A gram with over ``LARGEST_GROUP`` landmarks is
+Size and skew: surroundings that a batch holds several times are sent once.  A gram that over ``LARGEST_GROUP`` texts hold is
 never gathered: there every string of ``length`` bytes sends its digest instead, and digests are only counted.
 
 Texts are UTF-8 bytes and null is an empty text.  Strings never cross texts.  Each row is a text of its own, also where ids or whole
@@ -290,8 +290,9 @@ def _in_batches(rows: Iterable[tuple], schema: pa.Schema, size: int = 2000) -> I
 def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, largest_group: int = LARGEST_GROUP) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed stretches) and ``kept``, the bytes left."""
     # Rows alike in id and text share a key: what repeats in one repeats in the other.
-    keyed = docs.select("doc_id", "text", F.unhex(F.md5(F.concat_ws("|", F.col("doc_id").cast("string"), F.lit(":"), "text")))
-                        .alias("text_key"))
+    digest = F.unhex(F.md5(F.concat_ws("|", F.col("doc_id").cast("string"), F.lit(":"), "text")))
+    # Never null: so both joins below shuffle the same rows, and Spark shuffles the texts once.
+    keyed = docs.select("doc_id", "text", F.coalesce(digest, F.lit(b"")).alias("text_key"))
 
     def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=BATCH_BYTES):
@@ -331,8 +332,8 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, largest_group: in
     sent_schema = to_arrow_schema(StructType.fromDDL(_SENT))
     found_schema = to_arrow_schema(StructType.fromDDL("text_key binary, begin bigint, end bigint"))
     marks = saved(keyed.mapInArrow(mark, "key bigint, text_key binary, times bigint"))
-    repeated = marks.groupBy("key").agg(F.sum("times").alias("total")).where("total > 1")
-    crowded = F.col("total") > largest_group
+    repeated = marks.groupBy("key").agg(F.sum("times").alias("total"), F.count("*").alias("texts")).where("total > 1")
+    crowded = F.col("texts") > largest_group
     wanted = marks.join(repeated, "key").groupBy("text_key").agg(
         F.collect_set(F.when(~crowded, F.col("key"))).alias("grams"), F.collect_set(F.when(crowded, F.col("key"))).alias("crowded"))
     sent = keyed.join(wanted, "text_key").select("doc_id", "text", "text_key", "grams", "crowded").mapInArrow(send, _SENT)
