@@ -12,7 +12,7 @@ again:
    landmark's surroundings repeat;
 4. remove the bytes found.
 
-Size and skew: surroundings that a batch holds several times are sent once.  A gram that over ``LARGEST_GROUP`` texts hold is
+Size and skew: surroundings that a batch holds several times are sent once.  A gram with over ``LARGEST_GROUP`` surroundings is
 never gathered: there every string of ``length`` bytes sends its digest instead, and digests are only counted.
 
 Texts are UTF-8 bytes and null is an empty text.  Strings never cross texts.  Each row is a text of its own, also where ids or whole
@@ -39,7 +39,7 @@ from kiln.sources.tables import read_table
 LENGTH = 400
 GRAM = 64
 SHALLOW = 128
-LARGEST_GROUP = 20_000
+LARGEST_GROUP = 10_000
 BATCH_BYTES = 2 << 20
 
 _MOST = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -180,6 +180,9 @@ class _Landmarks:
         self.at = np.flatnonzero((reach == gram) & (reach != 0))
         self.key = gram[self.at]
         self.text = np.searchsorted(self.end, self.at, side="right")
+        self.begin = np.maximum(self.at - (length - GRAM), self.first[self.text])
+        self.until = np.minimum(self.at + length, self.end[self.text])
+        self.around = self.runs.digest(self.begin, self.until) ^ mix((self.at - self.begin).astype(np.uint64), 3)
 
 
 def _extreme(values: np.ndarray, span: int, choose: np.ufunc, fill: np.uint64) -> np.ndarray:
@@ -203,45 +206,46 @@ def _members(batch: pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarray
     return values ^ np.repeat(salt, sizes), salt
 
 
+def _unions(begin: np.ndarray, end: np.ndarray, text: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(begin, end, text) of overlapping stretches, given in order, joined within each text."""
+    if len(begin):
+        starts = np.flatnonzero(np.r_[True, (begin[1:] > np.maximum.accumulate(end)[:-1]) | (text[1:] != text[:-1])])
+        yield from zip(begin[starts].tolist(), np.maximum.reduceat(end, starts).tolist(), text[starts].tolist())
+
+
 def _send(batch: pa.RecordBatch, length: int) -> Iterator[tuple]:
-    """Rows for step 3: surroundings of landmarks, and digests of strings whose landmark has a crowded gram."""
+    """Rows for step 3: surroundings of landmarks, and digests of strings whose landmark has a crowded gram.
+
+    Of what the batch holds several times one is sent, and all are known to repeat; known rows get a key of their own."""
     marks = _Landmarks(raw_texts(batch), length)
-    owners = batch.column("text_key").to_pylist()
+    owners, first = batch.column("text_key").to_pylist(), marks.first.tolist()
+
+    def known(begin: np.ndarray, end: np.ndarray, text: np.ndarray) -> Iterator[tuple]:
+        found = list(_unions(begin, end, text))
+        keys = mix(np.array([f[0] for f in found], dtype=np.uint64), 11).view(np.int64).tolist()
+        for key, (a, b, t) in zip(keys, found):
+            yield key, owners[t], a - first[t], b - first[t], True, None, None
+
     shared, salt = _members(batch, "grams")
     chosen = np.isin(marks.key ^ salt[marks.text], shared)
-    at, key, text = marks.at[chosen], marks.key[chosen], marks.text[chosen]
-    begin, end = np.maximum(at - (length - GRAM), marks.first[text]), np.minimum(at + length, marks.end[text])
-    # Equal surroundings on both sides of a landmark: one is sent, and all are known to repeat.
-    around = marks.runs.digest(begin, end) ^ mix((at - begin).astype(np.uint64), 3)
-    _, one, which, times = np.unique(around, return_index=True, return_inverse=True, return_counts=True)
-    again = np.flatnonzero((times[which] > 1) & (end - begin >= length))
-    origin = marks.first[text]
-    if len(again):
-        # Neighbouring landmarks mostly overlap; send their union.
-        a, b, t = begin[again], end[again], text[again]
-        new = np.r_[True, (a[1:] > np.maximum.accumulate(b)[:-1]) | (t[1:] != t[:-1])]
-        starts = np.flatnonzero(new)
-        for i, until in zip(starts.tolist(), np.maximum.reduceat(b, starts).tolist()):
-            zero = int(marks.first[t[i]])
-            yield int(mix(np.uint64([a[i] + 1]), int(t[i]) + 11).view(np.int64)[0]), owners[t[i]], int(a[i]) - zero, until - zero, True, None, None
-    data = marks.data
-    for i in one.tolist():
-        p = int(at[i])
-        yield (int(key[i].view(np.int64)), owners[text[i]], p - int(origin[i]), 0, False, data[begin[i]:p][::-1], data[p:end[i]])
+    at, key, text, begin, end = (c[chosen] for c in (marks.at, marks.key.view(np.int64), marks.text, marks.begin, marks.until))
+    _, one, which, times = np.unique(marks.around[chosen], return_index=True, return_inverse=True, return_counts=True)
+    again = (times[which] > 1) & (end - begin >= length)
+    yield from known(begin[again], end[again], text[again])
+    for k, t, p, a, b in zip(*(c[one].tolist() for c in (key, text, at, begin, end))):
+        yield k, owners[t], p - first[t], 0, False, marks.data[a:p][::-1], marks.data[p:b]
     crowded, salt = _members(batch, "crowded")
     if len(crowded):
         start = np.flatnonzero(marks.window_key)
         text = np.searchsorted(marks.end, start, side="right")
-        hot = np.isin(marks.window_key[start] ^ salt[text], crowded)
-        start, text = start[hot], text[hot]
-        digest = marks.runs.digest(start, start + length)
-        _, first, which, times = np.unique(digest, return_index=True, return_inverse=True, return_counts=True)
-        sent = np.zeros(len(start), dtype=bool)
-        sent[first] = True
-        own = np.where(sent, digest, mix(digest ^ start.astype(np.uint64), 13)).view(np.int64)
-        for i in np.flatnonzero(sent | (times[which] > 1)).tolist():
-            p = int(start[i] - marks.first[text[i]])
-            yield int(own[i]), owners[text[i]], p, p + length, bool(times[which[i]] > 1), None, None
+        chosen = np.isin(marks.window_key[start] ^ salt[text], crowded)
+        start, text = start[chosen], text[chosen]
+        digest, one, which, times = np.unique(marks.runs.digest(start, start + length), return_index=True,
+                                              return_inverse=True, return_counts=True)
+        again = times[which] > 1
+        yield from known(start[again], start[again] + length, text[again])
+        for k, t, p in zip(digest.view(np.int64).tolist(), text[one].tolist(), start[one].tolist()):
+            yield k, owners[t], p - first[t], p - first[t] + length, False, None, None
 
 
 def _compare(rows: Iterable[tuple], length: int) -> Iterator[tuple]:
@@ -297,10 +301,13 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, largest_group: in
     def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=BATCH_BYTES):
             marks = _Landmarks(raw_texts(batch), length)
-            pair = marks.key ^ mix(marks.text.astype(np.uint64), 7)
-            _, one, times = np.unique(pair, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(marks.key[one].view(np.int64)), batch.column("text_key").take(pa.array(marks.text[one])),
-                                              pa.array(times)], names=["key", "text_key", "times"])
+            salt = mix(marks.text.astype(np.uint64), 7)
+            _, one, which, times = np.unique(marks.key ^ salt, return_index=True, return_inverse=True, return_counts=True)
+            _, different = np.unique(marks.around ^ salt, return_index=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(marks.key[one].view(np.int64)), batch.column("text_key").take(pa.array(marks.text[one])),
+                 pa.array(times), pa.array(np.bincount(which[different], minlength=len(one)))],
+                names=["key", "text_key", "times", "different"])
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=BATCH_BYTES):
@@ -331,9 +338,9 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, largest_group: in
 
     sent_schema = to_arrow_schema(StructType.fromDDL(_SENT))
     found_schema = to_arrow_schema(StructType.fromDDL("text_key binary, begin bigint, end bigint"))
-    marks = saved(keyed.mapInArrow(mark, "key bigint, text_key binary, times bigint"))
-    repeated = marks.groupBy("key").agg(F.sum("times").alias("total"), F.count("*").alias("texts")).where("total > 1")
-    crowded = F.col("texts") > largest_group
+    marks = saved(keyed.mapInArrow(mark, "key bigint, text_key binary, times bigint, different bigint"))
+    repeated = marks.groupBy("key").agg(F.sum("times").alias("total"), F.sum("different").alias("surroundings")).where("total > 1")
+    crowded = F.col("surroundings") > largest_group
     wanted = marks.join(repeated, "key").groupBy("text_key").agg(
         F.collect_set(F.when(~crowded, F.col("key"))).alias("grams"), F.collect_set(F.when(crowded, F.col("key"))).alias("crowded"))
     sent = keyed.join(wanted, "text_key").select("doc_id", "text", "text_key", "grams", "crowded").mapInArrow(send, _SENT)
