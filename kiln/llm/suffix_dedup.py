@@ -39,8 +39,8 @@ from kiln.sources.tables import read_table
 LENGTH = 400
 GRAM = 64
 SHALLOW = 128
-LARGEST_GROUP = 10_000
-BATCH_BYTES = 2 << 20
+LARGEST_GROUP = 5_000
+BATCH_BYTES = 1 << 19
 
 _MOST = np.uint64(0xFFFFFFFFFFFFFFFF)
 _SENT = "key bigint, text_key binary, at bigint, until bigint, known boolean, before binary, after binary"
