@@ -15,7 +15,8 @@ _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 # An e-mail address: local part of letters, digits, '_', '.', '+', '-', then '@', then at
 # least two dot-joined labels of letters, digits, '_' or '-'.  Letters and digits are Unicode.
-EMAIL_PATTERN = r"^[\p{L}\p{Nd}_.+\-]+@[\p{L}\p{Nd}_\-]+(\.[\p{L}\p{Nd}_\-]+)+$"
+# \z is the very end of the value; $ would also match before a final line break.
+EMAIL_PATTERN = r"^[\p{L}\p{Nd}_.+\-]+@[\p{L}\p{Nd}_\-]+(\.[\p{L}\p{Nd}_\-]+)+\z"
 
 
 def _c(col: str | Column) -> Column:
@@ -63,7 +64,7 @@ def wildcard_regex(pattern: str) -> str:
             out.append(".")
         else:
             out.append(re.escape(ch))
-    return "(?s)^" + "".join(out) + "$"
+    return r"(?s)\A" + "".join(out) + r"\z"
 
 
 def word_tokens(col: str | Column) -> Column:

@@ -1,7 +1,6 @@
 """Join building blocks.
 
-* ``join_dimension`` broadcasts a dimension only after checking its row count against a
-  bound, and falls back to a shuffled join above it.
+* ``fits_broadcast`` proves that a table is small enough to be copied to every task.
 * ``join_hot_split`` handles a fact table where a few keys hold a large share of the rows:
   the hot keys are found from a sample, their few dimension rows are broadcast, and only the
   remaining rows take the shuffled join.  No row is dropped; the sample only picks the plan.
@@ -28,14 +27,6 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def join_dimension(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "inner",
-                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``fact`` to a dimension, broadcasting the dimension when its size is proven small."""
-    if how in ("inner", "left", "left_outer", "left_semi", "left_anti") and fits_broadcast(dim, max_rows):
-        dim = F.broadcast(dim)
-    return fact.join(dim, on=_keys(on), how=how)
-
-
 def hot_keys(df: DataFrame, key: str, share: float = 0.01, fraction: float = 0.02,
              seed: int = 7, limit: int = 100) -> list:
     """Keys holding more than ``share`` of the rows, estimated from a sample.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -272,16 +273,17 @@ def integrity_counts(verdicts: DataFrame) -> DataFrame:
 def field_change_log(spark: SparkSession, data_dir: str, changed_by: str = "etl_svc",
                      changed_at: str = "2024-04-01T00:00:00Z", audit: str | None = None) -> DataFrame:
     """Field-level inserts, updates and deletes between the customer table and its merged
-    successor, appended to an audit table; returns this run's audit rows."""
+    successor, appended to an audit table under an id of the run; returns this run's audit rows."""
     use_utc(spark)
     old = read_table(spark, data_dir, "shoppers")
     new = merge_profile_updates_frames(spark, data_dir)
+    run = uuid.uuid4().hex
     rows = field_changes(old, new, "customer_id", PROFILE_FIELDS).select(
         "customer_id", "field", "change", "old_value", "new_value",
-        F.lit(changed_by).alias("changed_by"), F.lit(changed_at).cast("timestamp").alias("changed_at"))
+        F.lit(changed_by).alias("changed_by"), F.lit(changed_at).cast("timestamp").alias("changed_at"), F.lit(run).alias("run_id"))
     path = audit or work_path(spark, "audit")
     rows.write.mode("append").parquet(path)
-    return spark.read.parquet(path).where(F.col("changed_at") == F.lit(changed_at).cast("timestamp"))
+    return spark.read.parquet(path).where(F.col("run_id") == run).drop("run_id")
 
 
 def _field_change_sql() -> str:

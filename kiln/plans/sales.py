@@ -15,7 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kiln.operators.joins import join_dimension, join_hot_split
+from kiln.functions.text import utrim
+from kiln.operators.joins import join_hot_split
 from kiln.operators.reshape import band
 from kiln.operators.windows import sliced_running_sum, trailing_mean
 from kiln.plans.common import as_date, month_label, sales, year_bounds
@@ -48,7 +49,7 @@ def revenue_by_category_frames(purchases: DataFrame, products: DataFrame, year:
     sold = (purchases.where((F.col("sold_at") >= lo) & (F.col("sold_at") < hi))
             .select("sale_id", "product_id", "quantity").dropDuplicates(["sale_id"]))
     catalogue = products.select("product_id", "category", "price")
-    joined = join_dimension(sold, catalogue, "product_id")
+    joined = sold.join(catalogue, "product_id")
     return joined.groupBy("category").agg(
         F.coalesce(F.sum(F.col("quantity") * F.col("price")), F.lit(0)).cast(MONEY).alias("revenue"))
 
@@ -295,7 +296,7 @@ def co_purchased_products(spark: SparkSession, data_dir: str, min_baskets: int =
     # dropped before the self-join, which shrinks the pairs emitted without changing the result.
     frequent = (baskets.groupBy("product_id").agg(F.count("*").alias("n"))
                 .where(F.col("n") >= min_baskets).select("product_id"))
-    baskets = join_dimension(baskets, frequent, "product_id", how="left_semi")
+    baskets = baskets.join(frequent, "product_id", "left_semi")
     a = baskets.withColumnRenamed("product_id", "product_a")
     b = baskets.withColumnRenamed("product_id", "product_b")
     pairs = a.join(b, on=["customer_id", "d"]).where(F.col("product_a") < F.col("product_b"))
@@ -356,8 +357,9 @@ def _daily_product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 ABOVE_TREND_DAYS_SQL = """
 WITH s AS (SELECT DISTINCT sale_id, product_id, amount, CAST(sold_at AS DATE) AS day FROM purchases),
 d AS (SELECT product_id, day, CAST(SUM(amount) AS DECIMAL(38,2)) AS revenue FROM s GROUP BY 1, 2 HAVING SUM(amount) IS NOT NULL),
-t AS (SELECT *, AVG(revenue) OVER (PARTITION BY product_id ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS trailing_avg FROM d)
-SELECT product_id, day, revenue, trailing_avg FROM t WHERE revenue > trailing_avg
+t AS (SELECT *, AVG(revenue) OVER w AS trailing_avg, SUM(revenue) OVER w AS total, COUNT(*) OVER w AS n FROM d
+      WINDOW w AS (PARTITION BY product_id ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW))
+SELECT product_id, day, revenue, trailing_avg FROM t WHERE CAST(revenue AS DECIMAL(30,2)) * n > total
 """
 
 
@@ -365,7 +367,10 @@ def above_trend_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product-days whose revenue is strictly above the product's trailing 7-row mean."""
     d = _daily_product_revenue(spark, data_dir)
     t = d.withColumn("trailing_avg", trailing_mean("revenue", ["product_id"], ["day"]))
-    return (t.where(F.col("revenue") > F.col("trailing_avg"))
+    # Compared as exact decimals: a rounded mean could lie just below an equal revenue.
+    week = Window.partitionBy("product_id").orderBy("day").rowsBetween(-6, 0)
+    above = F.col("revenue").cast("decimal(30,2)") * F.count("revenue").over(week).cast("int") > F.sum("revenue").over(week)
+    return (t.withColumn("above", above).where("above")
             .select("product_id", "day", "revenue", F.col("trailing_avg").cast("double").alias("trailing_avg")))
 
 
@@ -545,7 +550,7 @@ def segment_purchases(spark: SparkSession, data_dir: str, as_of: str | dt.date =
         F.count("*").alias("n"), F.sum("amount").alias("amt"), F.sum("age_days").alias("age"))
     people = read_table(spark, data_dir, "shoppers").select("customer_id", "segment", "score")
     catalogue = read_table(spark, data_dir, "products").select("product_id", "category")
-    joined = join_dimension(partial.join(people, on="customer_id"), catalogue, "product_id")
+    joined = partial.join(people, "customer_id").join(catalogue, "product_id")
     scored_n = F.when(F.col("score").isNotNull(), F.col("n"))
     groups = joined.groupBy("segment", "category", "band").agg(
         F.sum("n").alias("purchases"),
@@ -587,6 +592,63 @@ def segment_top_groups(report: DataFrame, k: int = 5) -> DataFrame:
     return report.orderBy(F.desc("revenue"), "segment", "category", "band").limit(k)
 
 
+def segment_best_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five groups of the segment report with the highest revenue."""
+    return segment_top_groups(segment_purchases(spark, data_dir))
+
+
+SEGMENT_BEST_GROUPS_SQL = SEGMENT_PURCHASES_SQL.format(as_of="2024-04-01") + """
+ORDER BY revenue DESC, segment NULLS FIRST, category NULLS FIRST, band LIMIT 5
+"""
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str, late_after: str = "1 hour") -> DataFrame:
+    """Per day and channel: share of sales that reached the platform at least ``late_after`` after they were
+    sold, and the median, 95th percentile and longest of their delays in hours."""
+    delay = (F.unix_micros("loaded_at") - F.unix_micros("sold_at")) / F.lit(3_600_000_000)
+    s = sales(spark, data_dir, "channel", "sold_at", "loaded_at").select(
+        F.to_date("sold_at").alias("day"), F.lower(utrim("channel")).alias("channel"),
+        F.when(F.col("loaded_at") >= F.col("sold_at") + F.expr(f"INTERVAL {late_after}"), delay).alias("delay"))
+    # percentile_disc ignores nulls and returns a delay that occurs.
+    return s.groupBy("day", "channel").agg(
+        F.count("*").alias("sales"), F.count("delay").alias("late_sales"),
+        (F.count("delay") / F.count("*")).alias("late_share"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay)").alias("median_delay"),
+        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY delay)").alias("p95_delay"),
+        F.max("delay").alias("max_delay"))
+
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH s AS (SELECT DISTINCT sale_id, CAST(sold_at AS DATE) AS day, lower(trim(channel)) AS channel,
+                  CASE WHEN loaded_at >= sold_at + INTERVAL 1 HOUR THEN (epoch_us(loaded_at) - epoch_us(sold_at)) / 3600000000.0 END AS delay
+           FROM purchases)
+SELECT day, channel, COUNT(*) AS sales, COUNT(delay) AS late_sales, COUNT(delay) / COUNT(*) AS late_share,
+       CAST(quantile_disc(delay, 0.5) AS DOUBLE) AS median_delay, CAST(quantile_disc(delay, 0.95) AS DOUBLE) AS p95_delay,
+       CAST(MAX(delay) AS DOUBLE) AS max_delay
+FROM s GROUP BY 1, 2
+"""
+
+
+def returns_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned goods per product and month with a return, and their share of the units sold in that month."""
+    s = sales(spark, data_dir, "product_id", "quantity", "sold_at")
+    back, q = F.col("quantity") < 0, F.col("quantity").cast("long")
+    sold = F.sum(F.when(~back, q).otherwise(0))
+    units = F.sum(F.when(back, -q).otherwise(0))
+    return (s.groupBy("product_id", F.date_format("sold_at", "yyyy-MM").alias("month"))
+            .agg(F.count_if(back).alias("returns"), units.alias("units_returned"), sold.alias("units_sold"),
+                 F.when(sold > 0, units / sold).alias("return_share")).where("returns > 0"))
+
+
+RETURNS_BY_PRODUCT_SQL = """
+WITH s AS (SELECT DISTINCT sale_id, product_id, quantity, strftime(sold_at, '%Y-%m') AS month FROM purchases),
+g AS (SELECT product_id, month, COUNT(*) FILTER (WHERE quantity < 0) AS returns,
+             CAST(COALESCE(-SUM(quantity) FILTER (WHERE quantity < 0), 0) AS BIGINT) AS units_returned,
+             CAST(COALESCE(SUM(quantity) FILTER (WHERE quantity > 0), 0) AS BIGINT) AS units_sold FROM s GROUP BY 1, 2)
+SELECT *, CASE WHEN units_sold > 0 THEN units_returned / units_sold END AS return_share FROM g WHERE returns > 0
+"""
+
+
 SKEWED_JOIN_SQL = """
 WITH s AS (SELECT DISTINCT sale_id, customer_id, amount FROM purchases)
 SELECT s.sale_id, s.customer_id, c.segment, c.city, s.amount FROM s JOIN shoppers c ON c.customer_id = s.customer_id

@@ -3,11 +3,11 @@ word counts, sentiment and text features."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.text import utrim, whitespace_tokens, word_tokens
-from kiln.operators.joins import join_dimension
+from kiln.session import work_path
 from kiln.sources.tables import read_table
 
 
@@ -81,16 +81,38 @@ def latest_handles(posts: DataFrame) -> DataFrame:
         F.min_by("handle", F.struct((-F.unix_micros("ts")).alias("t"), F.col("post_id"))).alias("handle"))
 
 
-def influential_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Posting users ranked by reach (largest follower count), then mean likes; top ``k``."""
+def influential_users(spark: SparkSession, data_dir: str, k: int | None = 10) -> DataFrame:
+    """Posting users ranked by reach (largest follower count), then mean likes; top ``k``, or all unranked."""
     p = _posts(spark, data_dir)
     per = p.groupBy("user_id").agg(
         F.min_by("handle", F.struct((-F.unix_micros("ts")).alias("t"), F.col("post_id"))).alias("handle"),
         F.max("followers").alias("followers"), F.avg("likes").alias("avg_likes"),
         F.avg("shares").alias("avg_shares"), F.count("*").alias("posts"))
+    if k is None:
+        return per
     return per.orderBy(F.desc("followers"), F.desc_nulls_last("avg_likes"), "user_id").limit(k)
 
 
+def engagement_ranking(spark: SparkSession, data_dir: str, k: int = 10, output: str | None = None) -> DataFrame:
+    """Posting users ranked by engagement, the sum of their mean likes and mean shares, then by followers.
+    The ranking is also written as tab-separated text, to ``output`` or a new folder."""
+    best = (influential_users(spark, data_dir, k=None).withColumn("engagement", F.col("avg_likes") + F.col("avg_shares"))
+            .orderBy(F.desc_nulls_last("engagement"), F.desc("followers"), "user_id").limit(k))
+    order = Window.orderBy(F.desc_nulls_last("engagement"), F.desc("followers"), "user_id")  # of k rows
+    ranked = best.select(F.row_number().over(order).alias("rank"), "user_id", "handle", "followers", "posts", "engagement")
+    ranked.write.csv(output or work_path(spark, "engagement"), sep="\t", header=True)
+    return ranked
+
+
+ENGAGEMENT_RANKING_SQL = """
+WITH h AS (SELECT user_id, handle FROM (SELECT user_id, handle, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, post_id) AS rn FROM posts) WHERE rn = 1),
+a AS (SELECT user_id, MAX(followers) AS followers, COUNT(*) AS posts, AVG(likes) + AVG(shares) AS engagement FROM posts GROUP BY user_id)
+SELECT CAST(row_number() OVER (ORDER BY engagement DESC NULLS LAST, followers DESC, user_id) AS INT) AS rank, a.user_id, h.handle,
+       a.followers, a.posts, a.engagement
+FROM a JOIN h USING (user_id) ORDER BY rank LIMIT 10
+"""
+
+
 INFLUENTIAL_USERS_SQL = """
 WITH h AS (SELECT user_id, handle FROM (SELECT user_id, handle, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, post_id) AS rn FROM posts) WHERE rn = 1),
 a AS (SELECT user_id, MAX(followers) AS followers, AVG(likes) AS avg_likes, AVG(shares) AS avg_shares, COUNT(*) AS posts FROM posts GROUP BY user_id)
@@ -153,8 +175,8 @@ def text_features(spark: SparkSession, data_dir: str, min_posts: int = 2) -> Dat
     terms = p.select("post_id", F.explode("tokens").alias("term"))
     vocab = (terms.distinct().groupBy("term").agg(F.count("*").alias("df"))
              .where(F.col("df") >= min_posts).select("term"))
-    # A very common term is a hot join key; the vocabulary is broadcast when its size allows.
-    counts = (join_dimension(terms, vocab, "term", how="left_semi").groupBy("post_id", "term").agg(F.count("*").alias("n"))
+    # Spark broadcasts a small vocabulary and splits the hot partitions of very common terms otherwise.
+    counts = (terms.join(vocab, "term", "left_semi").groupBy("post_id", "term").agg(F.count("*").alias("n"))
               .groupBy("post_id").agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("term", "n")))).alias("m")))
     empty = F.create_map().cast("map<string,bigint>")
     return (p.join(counts, on="post_id", how="left")
@@ -171,11 +193,14 @@ SELECT p.post_id, p.tokens, COALESCE(m.m, MAP {{}}::MAP(VARCHAR, BIGINT)) AS ter
 """
 
 
-def post_embeddings(spark: SparkSession, data_dir: str, size: int = 50, seed: int = 42) -> DataFrame:
+def post_embeddings(spark: SparkSession, data_dir: str, size: int = 50, seed: int = 42,
+                    posts_per_part: int = 100_000) -> DataFrame:
     """Fifty-dimensional post vectors: word vectors learned from all posts' content tokens
-    (seeded), averaged over each post's tokens; a post without tokens gets zeros."""
+    (seeded), averaged over each post's tokens; a post without tokens gets zeros.  Training is
+    spread over tasks of about ``posts_per_part`` posts."""
     from pyspark.ml.feature import Word2Vec
     from pyspark.ml.functions import vector_to_array
     p = _posts(spark, data_dir).select("post_id", content_tokens("body").alias("tokens"))
-    model = Word2Vec(vectorSize=size, minCount=1, seed=seed, inputCol="tokens", outputCol="v").fit(p)
+    parts = max(1, p.count() // posts_per_part)
+    model = Word2Vec(vectorSize=size, minCount=1, seed=seed, numPartitions=parts, inputCol="tokens", outputCol="v").fit(p)
     return model.transform(p).select("post_id", vector_to_array("v").alias("embedding"))

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kiln.functions.text import utrim
-from kiln.operators.joins import join_dimension
 from kiln.operators.quality import multiset_fingerprint, newest_per_key, reject_duplicate_keys
 from kiln.plans.common import sales
 from kiln.session import shared_dir, use_utc, work_path
@@ -224,7 +223,7 @@ def _database(spark: SparkSession, name: str) -> str:
 def monthly_category_summary(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Sales and exact revenue per month and product category (copies of a sale count once)."""
     s = purchases.select("sale_id", "sold_at", "product_id", "amount").dropDuplicates(["sale_id"])
-    j = join_dimension(s, products.select("product_id", "category"), "product_id")
+    j = s.join(products.select("product_id", "category"), "product_id")
     return (j.groupBy(F.date_format("sold_at", "yyyy-MM").alias("month"), "category")
             .agg(F.count("*").alias("sales"), F.sum("amount").cast("decimal(38,2)").alias("revenue")))
 
