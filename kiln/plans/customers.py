@@ -318,7 +318,7 @@ def clean_records_etl(spark: SparkSession, data_dir: str, output: str | None = N
     """Upper-case names and zero-fill salaries, write Parquet partitioned by join year and
     month (replacing earlier output), and return the written folder as read back."""
     path = output or work_path(spark, "clean-records")
-    clean_records_frames(_shoppers(spark, data_dir)).write.mode("overwrite") \
+    clean_records_frames(_shoppers(spark, data_dir)).repartition("year", "month").write.mode("overwrite") \
         .option("partitionOverwriteMode", "static").partitionBy("year", "month").parquet(path)
     back = spark.read.parquet(path)
     return back.select("customer_id", "name", "joined_on", "salary",

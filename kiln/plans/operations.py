@@ -359,3 +359,60 @@ def storage_usage(spark: SparkSession, data_dir: str, default_quota: int = 1_000
     """Log storage per host directory, flagging directories above 80% of their quota."""
     listing = log_file_listing(read_table(spark, data_dir, "log_lines"))
     return storage_usage_frames(listing, default_quota=default_quota)
+
+
+# --------------------------------------------------------------------------------------
+# Faulty sensors and seasonal load
+# --------------------------------------------------------------------------------------
+
+SENSOR_FAULT_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT * FROM sensor_readings),
+d AS (SELECT sensor_id, CAST(ts AS DATE) AS day, COUNT(*) AS readings, COUNT(*) FILTER (WHERE temperature IS NULL) AS null_faults,
+             COUNT(*) FILTER (WHERE temperature = 999.9) AS high_faults, COUNT(*) FILTER (WHERE temperature = -273.15) AS low_faults
+      FROM r GROUP BY 1, 2),
+f AS (SELECT *, (null_faults + high_faults + low_faults) / readings AS faulty_share,
+             day - CAST(row_number() OVER (PARTITION BY sensor_id ORDER BY day) AS INT) AS run
+      FROM d WHERE null_faults + high_faults + low_faults > 0)
+SELECT sensor_id, day, readings, null_faults, high_faults, low_faults, faulty_share,
+       CAST(row_number() OVER (PARTITION BY sensor_id, run ORDER BY day) AS INT) AS days_in_row,
+       row_number() OVER (PARTITION BY sensor_id, run ORDER BY day) >= 3 AS stays_faulty
+FROM f
+"""
+
+
+def sensor_fault_report(spark: SparkSession, data_dir: str, lasting_days: int = 3) -> DataFrame:
+    """Per sensor and day with a faulty temperature (none, or one of the two error values): how many there were, and
+    for how many days in a row the sensor has had some.  From ``lasting_days`` on it counts as staying faulty."""
+    r = read_table(spark, data_dir, "sensor_readings").distinct()
+    t = F.col("temperature")
+    daily = r.groupBy("sensor_id", F.to_date("ts").alias("day")).agg(
+        F.count("*").alias("readings"), F.count_if(t.isNull()).alias("null_faults"),
+        F.count_if(t == 999.9).alias("high_faults"), F.count_if(t == -273.15).alias("low_faults"))
+    faults = F.col("null_faults") + F.col("high_faults") + F.col("low_faults")
+    # Days in a row keep the same distance to their number among the sensor's faulty days.
+    number = F.row_number().over(Window.partitionBy("sensor_id").orderBy("day"))
+    faulty = (daily.where(faults > 0).withColumn("faulty_share", faults / F.col("readings"))
+              .withColumn("run", F.date_sub("day", number)))
+    in_row = F.row_number().over(Window.partitionBy("sensor_id", "run").orderBy("day"))
+    return faulty.withColumn("days_in_row", in_row).select(
+        "sensor_id", "day", "readings", "null_faults", "high_faults", "low_faults", "faulty_share", "days_in_row",
+        (F.col("days_in_row") >= lasting_days).alias("stays_faulty"))
+
+
+SEASONAL_USAGE_SQL = """
+WITH m AS (SELECT DISTINCT ON (host, ts) * FROM host_metrics)
+SELECT CAST(dayofweek(ts) + 1 AS INT) AS day_of_week, CAST(hour(ts) AS INT) AS hour, COUNT(*) AS samples, AVG(cpu) AS avg_cpu,
+       AVG(memory) AS avg_memory, AVG(network) AS avg_network, AVG(cpu) / NULLIF((SELECT AVG(cpu) FROM m), 0) AS cpu_index
+FROM m GROUP BY 1, 2
+"""
+
+
+def seasonal_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean load of all hosts per weekday (1 = Sunday) and hour, and how it compares with the overall mean load."""
+    m = read_table(spark, data_dir, "host_metrics").dropDuplicates(["host", "ts"])
+    hourly = m.groupBy(F.dayofweek("ts").alias("day_of_week"), F.hour("ts").alias("hour")).agg(
+        F.count("*").alias("samples"), F.avg("cpu").alias("avg_cpu"), F.avg("memory").alias("avg_memory"),
+        F.avg("network").alias("avg_network"), F.sum("cpu").alias("total"), F.count("cpu").alias("known"))
+    overall = Window.partitionBy()  # of at most 168 rows
+    mean = F.sum("total").over(overall) / F.sum("known").over(overall)
+    return hourly.withColumn("cpu_index", F.when(mean != 0, F.col("avg_cpu") / mean)).drop("total", "known")

@@ -805,3 +805,26 @@ SELECT sale_id, CAST(year(sold_at) AS INTEGER) AS year, CAST(month(sold_at) AS I
        CAST(ROUND(amount, 0) AS DECIMAL(11,0)) AS amount_rounded, CAST(amount AS VARCHAR) AS amount_text
 FROM s
 """
+
+
+CATEGORY_SALES_TREND_SQL = """
+WITH s AS (SELECT DISTINCT sale_id, product_id, amount, CAST(sold_at AS DATE) AS day FROM purchases WHERE amount IS NOT NULL),
+d AS (SELECT p.category, s.day, CAST(SUM(s.amount) AS DECIMAL(38,2)) AS revenue FROM s JOIN products p USING (product_id) GROUP BY 1, 2)
+SELECT category, day, revenue,
+       CAST(SUM(revenue) OVER (PARTITION BY category ORDER BY day) AS DECIMAL(38,2)) AS running_revenue,
+       AVG(revenue) OVER (PARTITION BY category ORDER BY day ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING) AS moving_avg
+FROM d
+"""
+
+
+def category_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue of each product category with its running total and the mean of the day and its neighbours."""
+    s = sales(spark, data_dir, "product_id", "amount", "sold_at").where(F.col("amount").isNotNull())
+    per_product = s.groupBy("product_id", F.to_date("sold_at").alias("day")).agg(F.sum("amount").alias("amount"))
+    catalogue = read_table(spark, data_dir, "products").select("product_id", "category")
+    daily = (per_product.join(catalogue, "product_id").groupBy("category", "day")
+             .agg(F.sum("amount").cast(MONEY).alias("revenue")))
+    days = Window.partitionBy("category").orderBy("day")  # one row a day
+    return daily.select(
+        "category", "day", "revenue", F.sum("revenue").over(days).cast(MONEY).alias("running_revenue"),
+        F.avg(F.col("revenue").cast("double")).over(days.rowsBetween(-1, 1)).alias("moving_avg"))

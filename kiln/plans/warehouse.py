@@ -295,7 +295,9 @@ def monthly_sales_etl(spark: SparkSession, data_dir: str, table: str = "kiln_sal
     db, _ = table.split(".")
     _database(spark, db)
     staged = loaded.withColumn("year", F.year("sold_at")).withColumn("month", F.month("sold_at"))
-    (staged.write.mode("overwrite").format("orc").partitionBy("year", "month")
+    # Rows of one month and bucket meet in one task first, so each writes a single file.
+    bucket = F.pmod(F.hash("customer_id"), F.lit(buckets))
+    (staged.repartition("year", "month", bucket).write.mode("overwrite").format("orc").partitionBy("year", "month")
      .bucketBy(buckets, "customer_id").sortBy("customer_id").saveAsTable(table))
     stored = spark.table(table).select("sale_id", "customer_id", "amount", "year", "month").dropDuplicates(["sale_id"])
     return (stored.groupBy("year", "month")
@@ -322,9 +324,10 @@ def bucketed_join(spark: SparkSession, data_dir: str, buckets: int = 16) -> Data
     db = _database(spark, "kiln_bucketed")
     suffix = uuid.uuid4().hex[:8]
     s_table, c_table = f"{db}.sales_{suffix}", f"{db}.customers_{suffix}"
-    (sales(spark, data_dir, "customer_id", "amount").write.format("parquet")
+    (sales(spark, data_dir, "customer_id", "amount").repartition(buckets, "customer_id").write.format("parquet")
      .bucketBy(buckets, "customer_id").sortBy("customer_id").saveAsTable(s_table))
-    (read_table(spark, data_dir, "shoppers").select("customer_id", "segment").write.format("parquet")
+    (read_table(spark, data_dir, "shoppers").select("customer_id", "segment").repartition(buckets, "customer_id")
+     .write.format("parquet")
      .bucketBy(buckets, "customer_id").sortBy("customer_id").saveAsTable(c_table))
     # A sort-merge join of the co-bucketed tables reads matching buckets side by side; the
     # hint keeps that plan even when one side is small enough to broadcast.

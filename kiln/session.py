@@ -25,6 +25,8 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoint files go once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (de-duplication keys, window counts) lives in RocksDB on local disk
     # rather than on the executor heap, so large state does not cause memory pressure.
     "spark.sql.streaming.stateStore.providerClass":

@@ -17,6 +17,8 @@ CASES = [
     ("sustained_breaches", O.sustained_breaches, O.SUSTAINED_BREACHES_SQL),
     ("metric_trend", O.metric_trend, O.METRIC_TREND_SQL),
     ("job_summary", O.job_summary, O.JOB_SUMMARY_SQL),
+    ("sensor_fault_report", O.sensor_fault_report, O.SENSOR_FAULT_REPORT_SQL),
+    ("seasonal_usage", O.seasonal_usage, O.SEASONAL_USAGE_SQL),
     ("longest_jobs", O.longest_jobs, O.LONGEST_JOBS_SQL),
     ("job_trends", O.job_trends, O.JOB_TRENDS_SQL),
 ]

@@ -27,6 +27,10 @@ CASES = [
     ("top_products_per_month", S.top_products_per_month, S.TOP_PRODUCTS_PER_MONTH_SQL, 0.0),
     ("sales_histogram", S.sales_histogram, S.SALES_HISTOGRAM_SQL, 0.0),
     ("sales_kpis", S.sales_kpis, S.SALES_KPIS_SQL, 0.0),
+    ("segment_best_groups", S.segment_best_groups, S.SEGMENT_BEST_GROUPS_SQL, 0.0),
+    ("late_arrival_report", S.late_arrival_report, S.LATE_ARRIVAL_REPORT_SQL, 1e-9),
+    ("returns_by_product", S.returns_by_product, S.RETURNS_BY_PRODUCT_SQL, 1e-9),
+    ("category_sales_trend", S.category_sales_trend, S.CATEGORY_SALES_TREND_SQL, 1e-9),
     ("volume_trend", S.volume_trend, S.VOLUME_TREND_SQL, 0.0),
     ("duplicate_rows", S.duplicate_rows, S.DUPLICATE_ROWS_SQL, 0.0),
     ("segment_purchases", S.segment_purchases, S.segment_purchases_sql(), 0.0100001),

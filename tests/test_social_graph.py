@@ -15,6 +15,7 @@ CASES = [
     ("search_match", S.search_match, S.SEARCH_MATCH_SQL),
     ("popular_tags", S.popular_tags, S.POPULAR_TAGS_SQL),
     ("influential_users", S.influential_users, S.INFLUENTIAL_USERS_SQL),
+    ("engagement_ranking", S.engagement_ranking, S.ENGAGEMENT_RANKING_SQL),
     ("word_count", S.word_count, S.WORD_COUNT_SQL),
     ("sentiment_trend", S.sentiment_trend, S.SENTIMENT_TREND_SQL),
     ("text_features", S.text_features, S.TEXT_FEATURES_SQL),
