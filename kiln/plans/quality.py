@@ -48,10 +48,18 @@ def validation_flags(shoppers: DataFrame) -> DataFrame:
     return flagged.withColumn("is_valid", F.col("age_ok") & F.col("salary_ok") & F.col("email_ok") & F.col("name_ok"))
 
 
-def validate_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
+_OUTCOMES = ("customer_id", "age_ok", "salary_ok", "email_ok", "name_ok")
+
+
+def rule_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule outcomes per customer record."""
-    flagged = validation_flags(read_table(spark, data_dir, "shoppers"))
-    return flagged.select("customer_id", "age_ok", "salary_ok", "email_ok", "name_ok", "is_valid")
+    return validation_flags(read_table(spark, data_dir, "shoppers")).select(*_OUTCOMES, "is_valid")
+
+
+def validate_shoppers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write valid and invalid customer records apart, and return the rule outcomes of both as stored."""
+    stored = spark.read.parquet(validate_and_split(spark, data_dir, output))
+    return stored.select(*_OUTCOMES, F.col("is_valid").cast("boolean").alias("is_valid"))
 
 
 def quarantine(flagged: DataFrame, path: str) -> None:
@@ -77,7 +85,7 @@ SELECT *, age_ok AND salary_ok AND email_ok AND name_ok AS is_valid FROM f
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shoppers per combination of rule outcomes and its share of all shoppers (percent)."""
-    flags = validate_shoppers(spark, data_dir)
+    flags = rule_outcomes(spark, data_dir)
     combos = flags.groupBy("age_ok", "salary_ok", "email_ok", "name_ok").agg(F.count("*").alias("rows"))
     total = F.sum("rows").over(Window.partitionBy())
     return combos.withColumn("share_pct", F.round(F.col("rows") * 100.0 / total, 2))
@@ -192,13 +200,14 @@ QUALITY_WEIGHTS = (0.4, 0.4, 0.2)
 def quality_scores(shoppers: DataFrame, as_of: dt.date, weights: tuple[float, float, float] = QUALITY_WEIGHTS) -> DataFrame:
     """Completeness, validity and consistency shares of the customer table and a 0-100 score."""
     flagged = validation_flags(shoppers).withColumn("key", normalized_email("email"))
-    shared = flagged.where(F.col("key").isNotNull()).groupBy("key").agg(F.count("*").alias("n"))
-    with_dups = flagged.join(shared, on="key", how="left")
     filled = sum((F.col(c).isNotNull().cast("int") for c in PROFILED_COLUMNS), F.lit(0))
-    agg = with_dups.agg(
-        (F.sum(filled) / (F.count("*") * len(PROFILED_COLUMNS))).alias("completeness"),
-        F.avg(F.col("is_valid").cast("double")).alias("validity"),
-        F.avg((F.col("key").isNull() | (F.col("n") == 1)).cast("double")).alias("consistency"))
+    # Counts per e-mail give all three shares; customers without one are summed before the shuffle.
+    by_key = flagged.groupBy("key").agg(F.count("*").alias("n"), F.sum(filled).alias("filled"),
+                                        F.count_if("is_valid").alias("valid"))
+    alone = F.when(F.col("key").isNull() | (F.col("n") == 1), F.col("n")).otherwise(0)
+    agg = by_key.agg(
+        (F.sum("filled") / (F.sum("n") * len(PROFILED_COLUMNS))).alias("completeness"),
+        (F.sum("valid") / F.sum("n")).alias("validity"), (F.sum(alone) / F.sum("n")).alias("consistency"))
     w1, w2, w3 = weights
     total = w1 + w2 + w3
     return agg.select(
@@ -213,8 +222,7 @@ def quality_history(spark: SparkSession, data_dir: str, as_of: str = "2024-04-01
     day = dt.date.fromisoformat(as_of)
     path = history or work_path(spark, "quality-history")
     scores = quality_scores(read_table(spark, data_dir, "shoppers"), day)
-    for _ in range(2):
-        scores.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(path)
+    scores.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(path)
     back = spark.read.parquet(path).where(F.col("as_of") == F.lit(day))
     return back.select(F.col("as_of").cast("date").alias("as_of"), "completeness", "validity", "consistency", "score")
 

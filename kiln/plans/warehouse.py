@@ -188,14 +188,13 @@ def backfill(purchases: DataFrame, path: str, start: str, end: str) -> None:
 def backfill_daily_sales(spark: SparkSession, data_dir: str, start: str = "2024-02-01", end: str = "2024-02-07",
                          cut: str = "2024-02-03T00:00:00Z", output: str | None = None) -> DataFrame:
     """Build the day-partitioned summary from rows loaded before ``cut``, then backfill
-    ``start``..``end`` from all rows (twice, to show it is repeatable) and return the table."""
+    ``start``..``end`` from all rows and return the table."""
     use_utc(spark)
     path = output or work_path(spark, "daily-sales")
     p = read_table(spark, data_dir, "purchases")
     first = daily_region_summary(p.where(F.col("loaded_at") < F.lit(cut).cast("timestamp")))
     first.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(path)
     backfill(p, path, start, end)
-    backfill(p, path, start, end)
     back = spark.read.parquet(path)
     return back.select(F.col("day").cast("date").alias("day"), "region", "sales", "revenue")
 
@@ -317,9 +316,10 @@ FROM s GROUP BY 1, 2
 # Bucketed join
 # --------------------------------------------------------------------------------------
 
-def bucketed_join(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
+def bucketed_join(spark: SparkSession, data_dir: str, buckets: int = 16, keep: bool = False) -> DataFrame:
     """Store sales and customers bucketed and sorted on customer_id with the same bucket count,
-    then join the two stored tables without reshuffling either: revenue per segment."""
+    then join the two stored tables without reshuffling either: revenue per segment.  The tables are
+    dropped once the report is computed, unless ``keep`` is set."""
     use_utc(spark)
     db = _database(spark, "kiln_bucketed")
     suffix = uuid.uuid4().hex[:8]
@@ -332,9 +332,16 @@ def bucketed_join(spark: SparkSession, data_dir: str, buckets: int = 16) -> Data
     # A sort-merge join of the co-bucketed tables reads matching buckets side by side; the
     # hint keeps that plan even when one side is small enough to broadcast.
     joined = spark.table(s_table).hint("merge").join(spark.table(c_table), on="customer_id")
-    return (joined.groupBy("segment")
-            .agg(F.count("*").alias("sales"), F.count_distinct("customer_id").alias("customers"),
-                 F.sum("amount").cast("decimal(38,2)").alias("revenue")))
+    report = (joined.groupBy("segment")
+              .agg(F.count("*").alias("sales"), F.count_distinct("customer_id").alias("customers"),
+                   F.sum("amount").cast("decimal(38,2)").alias("revenue")))
+    if keep:
+        return report
+    shared_dir(spark)
+    report = report.checkpoint(eager=True)
+    for table in (s_table, c_table):
+        spark.sql(f"DROP TABLE {table}")
+    return report
 
 
 BUCKETED_JOIN_SQL = """

@@ -77,7 +77,7 @@ def test_merge_rejects_duplicate_source_keys(spark):
 
 
 def test_bucketed_join_plans_no_exchange_below_join(spark):
-    df = W.bucketed_join(spark, data_dir("odd"))
+    df = W.bucketed_join(spark, data_dir("odd"), keep=True)
     plan = df._jdf.queryExecution().executedPlan().toString()
     join_part = plan[plan.find("SortMergeJoin"):] if "SortMergeJoin" in plan else plan
     assert "SortMergeJoin" in plan
@@ -100,6 +100,12 @@ def test_compaction_keeps_rows(spark, tmp_path):
     assert out.exceptAll(lines).count() == 0 and lines.exceptAll(out).count() == 0
 
 
+def test_bucketed_join_leaves_no_table(spark):
+    before = spark.catalog.listTables("kiln_bucketed") if spark.catalog.databaseExists("kiln_bucketed") else []
+    W.bucketed_join(spark, data_dir("odd"))
+    assert len(spark.catalog.listTables("kiln_bucketed")) == len(before)
+
+
 def test_backfill_is_repeatable(spark, tmp_path):
     d = data_dir("odd")
     path = str(tmp_path / "daily")
