@@ -330,15 +330,21 @@ FROM job_runs GROUP BY 1, 2
 # --------------------------------------------------------------------------------------
 
 def storage_usage_frames(files: DataFrame, quotas: DataFrame | None = None, default_quota: int | None = None,
-                         alert_share: float = 0.8) -> DataFrame:
+                         alert_share: float = 0.8, with_folders_above: bool = False) -> DataFrame:
     """Bytes and file counts per directory from a listing (``path``, ``bytes``), with the
     directory's quota (from ``quotas(directory, quota_bytes)`` or ``default_quota``) and a flag
-    when use exceeds ``alert_share`` of it."""
+    when use exceeds ``alert_share`` of it.  ``with_folders_above`` counts a file in every folder
+    above it, as quotas do, instead of only in its own."""
     directory = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
+    if with_folders_above:
+        parts = F.split("path", "/")  # the first is empty, the last is the file's name
+        depth = F.explode(F.sequence(F.lit(2), F.size(parts) - 1))
+        files = files.where(F.size(parts) > 2).select("bytes", parts.alias("parts"), depth.alias("depth"))
+        directory = F.array_join(F.slice("parts", 1, F.col("depth")), "/")
     per_dir = files.groupBy(directory.alias("directory")).agg(
         F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
     if quotas is not None:
-        per_dir = per_dir.join(F.broadcast(quotas), on="directory", how="left")
+        per_dir = per_dir.join(quotas, on="directory", how="left")
         if default_quota is not None:
             per_dir = per_dir.withColumn("quota_bytes", F.coalesce("quota_bytes", F.lit(default_quota)))
     else:
@@ -347,18 +353,20 @@ def storage_usage_frames(files: DataFrame, quotas: DataFrame | None = None, defa
         .withColumn("over_limit", F.coalesce(F.col("used_share") > alert_share, F.lit(False)))
 
 
-def log_file_listing(lines: DataFrame) -> DataFrame:
-    """A file listing of the collected logs: one row per host and file path with its bytes
-    (UTF-8 line bytes plus one newline each)."""
-    return lines.groupBy("host", "file").agg(
-        F.sum(F.octet_length("line") + 1).cast("bigint").alias("bytes")).select(
-        F.concat("host", F.lit(":"), "file").alias("path"), "bytes")
+STORAGE_USAGE_SQL = """
+WITH p AS (SELECT bytes, string_split(path, '/') AS parts FROM stored_files),
+d AS (SELECT array_to_string(parts[1:n], '/') AS directory, bytes FROM (SELECT *, unnest(range(2, len(parts))) AS n FROM p)),
+u AS (SELECT directory, COUNT(*) AS files, CAST(SUM(bytes) AS BIGINT) AS bytes FROM d GROUP BY directory)
+SELECT u.*, q.space_quota AS quota_bytes, CAST(u.bytes AS DOUBLE) / NULLIF(q.space_quota, 0) AS used_share,
+       COALESCE(CAST(u.bytes AS DOUBLE) / NULLIF(q.space_quota, 0) > 0.8, false) AS over_limit
+FROM u LEFT JOIN directory_quotas q USING (directory)
+"""
 
 
-def storage_usage(spark: SparkSession, data_dir: str, default_quota: int = 1_000_000) -> DataFrame:
-    """Log storage per host directory, flagging directories above 80% of their quota."""
-    listing = log_file_listing(read_table(spark, data_dir, "log_lines"))
-    return storage_usage_frames(listing, default_quota=default_quota)
+def storage_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Space used below each folder of the file store, flagging folders above 80% of their quota."""
+    quotas = read_table(spark, data_dir, "directory_quotas").select("directory", F.col("space_quota").alias("quota_bytes"))
+    return storage_usage_frames(read_table(spark, data_dir, "stored_files"), quotas, with_folders_above=True)
 
 
 # --------------------------------------------------------------------------------------

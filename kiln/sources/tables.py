@@ -14,7 +14,8 @@ from kiln.session import use_utc
 
 TABLE_NAMES = (
     "products", "shoppers", "profile_updates", "purchases", "log_lines", "sensor_readings",
-    "host_metrics", "job_runs", "trips", "routes", "posts", "follows",
+    "host_metrics", "job_runs", "trips", "routes", "posts", "follows", "ip_ranges", "delivery_notes",
+    "stored_files", "directory_quotas",
 )
 
 

@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("products", "shoppers", "profile_updates", "purchases", "log_lines", "sensor_readings",
-          "host_metrics", "job_runs", "trips", "routes", "posts", "follows")
+          "host_metrics", "job_runs", "trips", "routes", "posts", "follows", "stored_files", "directory_quotas")
 
 
 def _norm(value):

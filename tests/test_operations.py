@@ -19,6 +19,7 @@ CASES = [
     ("job_summary", O.job_summary, O.JOB_SUMMARY_SQL),
     ("sensor_fault_report", O.sensor_fault_report, O.SENSOR_FAULT_REPORT_SQL),
     ("seasonal_usage", O.seasonal_usage, O.SEASONAL_USAGE_SQL),
+    ("storage_usage", O.storage_usage, O.STORAGE_USAGE_SQL),
     ("longest_jobs", O.longest_jobs, O.LONGEST_JOBS_SQL),
     ("job_trends", O.job_trends, O.JOB_TRENDS_SQL),
 ]
