@@ -39,6 +39,12 @@ _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 #: Strings whose entropy is examined.
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 
+#: A name before ``=`` and plain words beside a key are no part of it.
+_WORD = r"(?:[A-Z]?[a-z]{3,}|[A-Z]{3,})[0-9]{0,4}"
+_BEFORE = re.compile(rf"(?:[A-Za-z0-9_-]{{0,19}}=(?=[^=])|[/_+-]*{_WORD}[/_=+-])*")
+_AFTER = re.compile(rf"(?:[/_+-]{_WORD})*[/_-]?\Z")
+_RUN = re.compile(r"[A-Za-z0-9]{20,}")
+
 #: Character classes, narrowest first: (members, window length, least entropy in bits per character).
 #: A random window reaches about 3.5 bits for hexadecimal digits, 4.0 for letters of one case with digits and
 #: 4.1 for base64; joined words and names stay below 3.9.
@@ -96,15 +102,30 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def random_stretches(value: str) -> list[tuple[int, int]]:
+    """Stretches of ``value`` that look random for the characters it is made of."""
+    window, least = next((c[1:] for c in CLASSES if c[0].fullmatch(value)), (0, 0.0))
+    if not window or len(value) < window or any(p.fullmatch(value) for p in ALLOWED):
+        return []
+    return list(random_windows(value, window, least))
+
+
+def key_spans(value: str) -> list[tuple[int, int]]:
+    """Random stretches in an unbroken string: of what is left without names and words at its ends, or else
+    of single runs of letters and digits, or else of the string as it stands."""
+    if any(p.fullmatch(value) for p in ALLOWED):
+        return []
+    start = _BEFORE.match(value).end()
+    end = _AFTER.search(value, start).start()
+    if found := random_stretches(value[start:end]):
+        return [(start + a, start + b) for a, b in found]
+    runs = [(m.start() + a, m.start() + b) for m in _RUN.finditer(value) for a, b in random_stretches(m[0])]
+    return runs or random_stretches(value)
+
+
 def entropy_spans(text: str) -> list[tuple[int, int, int]]:
-    """(start, kind, end) of stretches that look random and are not allowed."""
-    found = []
-    for m in _CANDIDATE.finditer(text):
-        value = m[0]
-        window, least = next((w, e) for members, w, e in CLASSES if members.fullmatch(value))
-        if window and len(value) >= window and not any(p.fullmatch(value) for p in ALLOWED):
-            found += [(m.start() + a, 3, m.start() + b) for a, b in random_windows(value, window, least)]
-    return found
+    """(start, kind, end) of keys that look random and are not allowed."""
+    return [(m.start() + a, 3, m.start() + b) for m in _CANDIDATE.finditer(text) for a, b in key_spans(m[0])]
 
 
 def secret_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
