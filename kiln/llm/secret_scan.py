@@ -37,6 +37,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
 #: Strings whose entropy is examined.
+SHORTEST = 20
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 
 #: A name before ``=`` and plain words beside a key are no part of it.
@@ -45,15 +46,16 @@ _BEFORE = re.compile(rf"(?:[A-Za-z0-9_-]{{0,19}}=(?=[^=])|[/_+-]*{_WORD}[/_=+-])
 _AFTER = re.compile(rf"(?:[/_+-]{_WORD})*[/_-]?\Z")
 _RUN = re.compile(r"[A-Za-z0-9]{20,}")
 
-#: Character classes, narrowest first: (members, window length, least entropy in bits per character).
+#: Character classes, narrowest first: (members, window length, least entropy in bits per character, how much less
+#: for each character that a string is shorter than the window).
 #: A random window reaches about 3.5 bits for hexadecimal digits, 4.0 for letters of one case with digits and
 #: 4.1 for base64; joined words and names stay below 3.9.
 CLASSES = (
-    (re.compile(r"[0-9]+"), 0, 0.0),  # numbers alone are no secrets
-    (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 32, 3.3),
-    (re.compile(r"[a-z_=-]+|[A-Z_=-]+|[A-Z]?[a-z]+(?:[-_/][A-Z]?[a-z]+)*"), 0, 0.0),  # words
-    (re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 24, 3.95),
-    (re.compile(r"[A-Za-z0-9+/_=-]+"), 24, 4.05),
+    (re.compile(r"[0-9]+"), 0, 0.0, 0.0),  # numbers alone are no secrets
+    (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 32, 3.3, 0.035),
+    (re.compile(r"[a-z_=-]+|[A-Z_=-]+|[A-Z]?[a-z]+(?:[-_/][A-Z]?[a-z]+)*"), 0, 0.0, 0.0),  # words
+    (re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 24, 3.95, 0.05),
+    (re.compile(r"[A-Za-z0-9+/_=-]+"), 24, 4.05, 0.065),
 )
 
 #: Harmless strings of random look: UUIDs, digests named as such, sample keys and paths of plain words.
@@ -104,10 +106,11 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 def random_stretches(value: str) -> list[tuple[int, int]]:
     """Stretches of ``value`` that look random for the characters it is made of."""
-    window, least = next((c[1:] for c in CLASSES if c[0].fullmatch(value)), (0, 0.0))
-    if not window or len(value) < window or any(p.fullmatch(value) for p in ALLOWED):
+    window, least, step = next(c[1:] for c in CLASSES if c[0].fullmatch(value))
+    if not window or any(p.fullmatch(value) for p in ALLOWED):
         return []
-    return list(random_windows(value, window, least))
+    missing = max(window - len(value), 0)
+    return list(random_windows(value, window - missing, least - step * missing))
 
 
 def key_spans(value: str) -> list[tuple[int, int]]:
@@ -117,7 +120,7 @@ def key_spans(value: str) -> list[tuple[int, int]]:
         return []
     start = _BEFORE.match(value).end()
     end = _AFTER.search(value, start).start()
-    if found := random_stretches(value[start:end]):
+    if end - start >= SHORTEST and (found := random_stretches(value[start:end])):
         return [(start + a, start + b) for a, b in found]
     runs = [(m.start() + a, m.start() + b) for m in _RUN.finditer(value) for a, b in random_stretches(m[0])]
     return runs or random_stretches(value)
