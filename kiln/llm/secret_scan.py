@@ -5,8 +5,8 @@ key id (``access``) and a long lower-case hexadecimal run (``hex``).  Randomly g
 telling form are found by their entropy (``entropy``): over every long unbroken string a window slides
 one character at a time.  The window's character counts, and from them its Shannon entropy, are kept up to
 date by one addition and one removal.  How random a window may look depends on the characters it is
-made of, so each character class has its own window and limit.  Strings that are random by design but
-harmless (``ALLOWED``) are not reported for their entropy.
+made of, so each character class has its own window and limit.  One window that looks random is enough to report the whole
+key around it.  Strings that are random by design but harmless (``ALLOWED``) are not reported for their entropy.
 
 A span is ``kind:start:end`` in code points, end exclusive.  Texts are scanned whole, each by itself, in one
 pass without a shuffle.  A null or empty text has no secrets.
@@ -43,19 +43,20 @@ _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 #: A name before ``=`` and plain words beside a key are no part of it.
 _WORD = r"(?:[A-Z]?[a-z]{3,}|[A-Z]{3,})[0-9]{0,4}"
 _BEFORE = re.compile(rf"(?:[A-Za-z0-9_-]{{0,19}}=(?=[^=])|[/_+-]*{_WORD}[/_=+-])*")
-_AFTER = re.compile(rf"(?:[/_+-]{_WORD})*[/_-]?\Z")
+_AFTER = re.compile(r"(?:[/_+-]*[0-9]{0,4}(?:[a-z]{3,}[A-Z]?|[A-Z]{3,})[/_+-])*")  # read backwards, in linear time
 _RUN = re.compile(r"[A-Za-z0-9]{20,}")
 
 #: Character classes, narrowest first: (members, window length, least entropy in bits per character, how much less
-#: for each character that a string is shorter than the window).
-#: A random window reaches about 3.5 bits for hexadecimal digits, 4.0 for letters of one case with digits and
-#: 4.1 for base64; joined words and names stay below 3.9.
+#: for each character that a string is shorter than the window).  All but one in 200 random strings reach the limits of
+#: their class.  Joined words have higher ones, because they come close to random strings.
 CLASSES = (
     (re.compile(r"[0-9]+"), 0, 0.0, 0.0),  # numbers alone are no secrets
-    (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 32, 3.3, 0.035),
+    (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 32, 3.22, 0.035),
     (re.compile(r"[a-z_=-]+|[A-Z_=-]+|[A-Z]?[a-z]+(?:[-_/][A-Z]?[a-z]+)*"), 0, 0.0, 0.0),  # words
-    (re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 24, 3.95, 0.05),
-    (re.compile(r"[A-Za-z0-9+/_=-]+"), 24, 4.05, 0.065),
+    (re.compile(r"[0-9]{0,4}(?:[a-z]+|[A-Z]+)[0-9]{0,4}"), 24, 3.95, 0.0),  # words with a number
+    (re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 24, 3.55, 0.05),
+    (re.compile(rf"_*(?:[A-Z]*+[a-z]{{2,}}+[0-9]{{0,4}}+)++[A-Z]*|(?:.*[/_=+-])?{_WORD}(?:[/_=+-].*)?"), 24, 4.05, 0.0),  # joined words
+    (re.compile(r"[A-Za-z0-9+/_=-]+"), 24, 3.82, 0.065),
 )
 
 #: Harmless strings of random look: UUIDs, digests named as such, sample keys and paths of plain words.
@@ -114,15 +115,15 @@ def random_stretches(value: str) -> list[tuple[int, int]]:
 
 
 def key_spans(value: str) -> list[tuple[int, int]]:
-    """Random stretches in an unbroken string: of what is left without names and words at its ends, or else
-    of single runs of letters and digits, or else of the string as it stands."""
+    """Whole keys in an unbroken string: what is left of it without names and words at its ends, or else
+    single runs of letters and digits, or else the random stretches of the string as it stands."""
     if any(p.fullmatch(value) for p in ALLOWED):
         return []
     start = _BEFORE.match(value).end()
-    end = _AFTER.search(value, start).start()
-    if end - start >= SHORTEST and (found := random_stretches(value[start:end])):
-        return [(start + a, start + b) for a, b in found]
-    runs = [(m.start() + a, m.start() + b) for m in _RUN.finditer(value) for a, b in random_stretches(m[0])]
+    end = len(value) - _AFTER.match(value[start:][::-1]).end()
+    if end - start >= SHORTEST and random_stretches(value[start:end]):
+        return [(start, end)]
+    runs = [m.span() for m in _RUN.finditer(value) if random_stretches(m[0])]
     return runs or random_stretches(value)
 
 
