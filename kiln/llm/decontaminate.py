@@ -60,10 +60,12 @@ def window_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORD
     at = texts.select("doc_id", "text_hash", "words", F.posexplode_outer("words").alias("at", "word")).drop("word")
     found = None
     for size in sorted(sizes):  # one size, unless the benchmark has very short items
-        keyed = at.where(F.col("at") + size <= F.size("words")).withColumn("key", F.xxhash64(_words_at("at", size)))
+        # A position keeps its own window alone: a join by shuffle would send the whole text with each.
+        keyed = (at.where(F.col("at") + size <= F.size("words")).withColumn("own", _words_at("at", size)).drop("words")
+                 .withColumn("key", F.xxhash64("own")))
         # The comparison of the words names both sides in one function, which keeps it out of the join's key.
         hits = (keyed.join(windows.where(F.col("size") == size), "key")
-                .where(F.array_contains(F.array("gram"), _words_at("at", size)))
+                .where(F.array_contains(F.array("gram"), F.col("own")))
                 .select("doc_id", "text_hash", "at", "size", "items"))
         found = hits if found is None else found.unionAll(hits)
     return found if found is not None else at.select(
