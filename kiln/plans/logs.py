@@ -6,13 +6,12 @@ first drop identical rows (resent lines), as their definitions ask.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kiln.operators.addresses import locate, stored_segments
 from kiln.operators.logs import (
-    ACCESS_PATTERN, APP_PATTERN, CLUSTER_APP_ID, SYSLOG_PATTERN, ipv4_to_long, level_of,
-    parse_access, parse_app, parse_syslog_lines)
-from kiln.operators.joins import fits_broadcast
+    ACCESS_PATTERN, APP_PATTERN, CLUSTER_APP_ID, SYSLOG_PATTERN, level_of, parse_access, parse_app, parse_syslog_lines)
 from kiln.sources.tables import read_table
 
 KEEP = ("host", "file", "line_no")
@@ -235,30 +234,60 @@ FROM a WHERE app_id IS NOT NULL GROUP BY app_id ORDER BY mentions DESC, app_id L
 # Address enrichment and error bursts
 # --------------------------------------------------------------------------------------
 
-def enrich_ip_frames(access: DataFrame, ranges: DataFrame, client: str = "client",
-                     bucket_bits: int = 16) -> DataFrame:
-    """Add the location of the address range containing each client address.
+def enrich_ip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every access line with country, city and coordinates of its client's address."""
+    segments = stored_segments(read_table(spark, data_dir, "ip_ranges"))
+    return locate(parse_access_logs(spark, data_dir).select(*KEEP, "client"), segments)
 
-    ``ranges`` has ``start_ip``, ``end_ip`` (dotted IPv4, inclusive) and location columns.
-    Each range is listed under every ``/bucket_bits`` block it covers, so the lookup is an
-    equi-join on the block followed by a range check, never a cross join.  Lines whose
-    address is in no range keep null location fields.
+
+def _ip_sql(column: str) -> str:
+    """An address's number; null unless it is four numbers up to 255."""
+    parts = " + ".join(f"CAST(split_part({column}, '.', {i + 1}) AS BIGINT) * {256 ** (3 - i)}" for i in range(4))
+    valid = " AND ".join(f"TRY_CAST(split_part({column}, '.', {i + 1}) AS BIGINT) <= 255" for i in range(4))
+    return f"CASE WHEN regexp_full_match({column}, '\\d{{1,3}}(\\.\\d{{1,3}}){{3}}') AND {valid} THEN {parts} END"
+
+
+#: Addresses with the location of the narrowest range around them.
+LOCATIONS_SQL = f"""
+SELECT client, arg_min({{'country': r.country, 'city': r.city, 'latitude': r.latitude, 'longitude': r.longitude}},
+                       (hi - lo) * 1000000000 + range_id) AS place
+FROM (SELECT DISTINCT client, {_ip_sql('client')} AS ip FROM (%s)) a
+JOIN (SELECT *, {_ip_sql('first_ip')} AS lo, {_ip_sql('last_ip')} AS hi FROM ip_ranges) r ON ip BETWEEN lo AND hi
+GROUP BY client
+"""
+ENRICH_IP_SQL = f"""
+SELECT host, file, line_no, a.client, place.country, place.city, place.latitude, place.longitude
+FROM ({PARSE_ACCESS_LOGS_SQL}) a LEFT JOIN ({LOCATIONS_SQL % PARSE_ACCESS_LOGS_SQL}) p ON p.client = a.client
+"""
+
+
+def web_traffic_report(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """Hits by hour of day, status code and client country, and those of the ``top`` clients and user agents.
+
+    Every parsed request is counted once under each of its values, all kinds in one pass and one shuffle of counts.
+    Ranking then sees one row per value.
     """
-    shift = 32 - bucket_bits
-    r = (ranges.withColumn("_lo", ipv4_to_long(F.col("start_ip")))
-         .withColumn("_hi", ipv4_to_long(F.col("end_ip")))
-         .withColumn("_block", F.explode(F.sequence(F.shiftright("_lo", shift), F.shiftright("_hi", shift)))))
-    a = (access.withColumn("_ip", ipv4_to_long(F.col(client)))
-         .withColumn("_block", F.shiftright("_ip", shift)))
-    loc_cols = [c for c in ranges.columns if c not in ("start_ip", "end_ip")]
-    lookup = r.select("_block", "_lo", "_hi", *loc_cols)
-    # One busy address block would be a hot join key; the range table is small and is
-    # broadcast when its size is within the bound.
-    if fits_broadcast(lookup):
-        lookup = F.broadcast(lookup)
-    cond = (a["_block"] == lookup["_block"]) & a["_ip"].between(lookup["_lo"], lookup["_hi"])
-    joined = a.join(lookup, on=cond, how="left")
-    return joined.drop("_ip", "_block", "_lo", "_hi")
+    segments = stored_segments(read_table(spark, data_dir, "ip_ranges"))
+    hits = locate(_parsed_access_distinct(spark, data_dir), segments)
+    values = {"hour": F.date_format("ts", "HH"), "status": F.col("status").cast("string"), "country": F.col("country"),
+              "client": F.col("client"), "agent": F.col("agent")}
+    each = F.array(*(F.struct(F.lit(kind).alias("kind"), value.alias("value")) for kind, value in values.items()))
+    counts = (hits.select(F.inline(each)).where("kind <> 'agent' OR value IS NOT NULL")
+              .groupBy("kind", "value").agg(F.count("*").alias("hits")))
+    ranked = F.row_number().over(Window.partitionBy("kind").orderBy(F.desc("hits"), "value"))
+    longest = counts.where(F.col("kind").isin("client", "agent")).withColumn("rank", ranked).where(F.col("rank") <= top)
+    return counts.where(~F.col("kind").isin("client", "agent")).unionByName(longest.drop("rank"))
+
+
+WEB_TRAFFIC_REPORT_SQL = _parsed_access_sql(f"""
+, h AS (SELECT p.*, place.country FROM p LEFT JOIN ({LOCATIONS_SQL % 'SELECT client FROM p'}) l ON l.client = p.client WHERE parsed),
+v AS (SELECT 'hour' AS kind, strftime(ts, '%H') AS value FROM h UNION ALL SELECT 'status', CAST(status AS VARCHAR) FROM h
+      UNION ALL SELECT 'country', country FROM h UNION ALL SELECT 'client', client FROM h
+      UNION ALL SELECT 'agent', agent FROM h WHERE agent IS NOT NULL),
+c AS (SELECT kind, value, COUNT(*) AS hits FROM v GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY kind ORDER BY hits DESC, value) AS rank FROM c)
+SELECT kind, value, hits FROM r WHERE kind NOT IN ('client', 'agent') OR rank <= 10
+""")
 
 
 def error_bursts(app_lines: DataFrame, size: str = "1 hour", slide: str = "5 minutes",

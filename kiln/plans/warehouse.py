@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from kiln.functions.text import utrim
 from kiln.operators.quality import multiset_fingerprint, newest_per_key, reject_duplicate_keys
+from kiln.operators.tables import ensure_database
 from kiln.plans.common import sales
 from kiln.session import shared_dir, use_utc, work_path
 from kiln.sources.tables import PURCHASES_SCHEMA, TRIPS_SCHEMA, read_table, table_path
@@ -34,11 +35,15 @@ def _op_rank() -> F.Column:
     return rank
 
 
-def newest_changes(updates: DataFrame) -> DataFrame:
-    """The newest change per customer: latest modified_at, then op D > U > I, then the largest
+def change_order() -> list[F.Column]:
+    """Which of a customer's changes at one moment is preferred, the largest: op D > U > I, then the largest
     name, email, age, city and segment in turn (nulls lowest)."""
-    order = [F.col("modified_at"), _op_rank(), *[F.col(f) for f in PROFILE_FIELDS]]
-    return newest_per_key(updates, "customer_id", order, ["modified_at", "op", *PROFILE_FIELDS])
+    return [_op_rank(), *[F.col(f) for f in PROFILE_FIELDS]]
+
+
+def newest_changes(updates: DataFrame) -> DataFrame:
+    """The newest change per customer: latest modified_at, then the preferred one."""
+    return newest_per_key(updates, "customer_id", [F.col("modified_at"), *change_order()], ["modified_at", "op", *PROFILE_FIELDS])
 
 
 def incremental_import_frames(target: DataFrame, source: DataFrame, last_value: str) -> tuple[DataFrame, DataFrame]:
@@ -213,12 +218,6 @@ FROM x GROUP BY 1, 2
 # Named tables
 # --------------------------------------------------------------------------------------
 
-def _database(spark: SparkSession, name: str) -> str:
-    location = f"{shared_dir(spark)}/kiln-warehouse/{name}.db"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
-    return name
-
-
 def monthly_category_summary(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Sales and exact revenue per month and product category (copies of a sale count once)."""
     s = purchases.select("sale_id", "sold_at", "product_id", "amount").dropDuplicates(["sale_id"])
@@ -231,7 +230,7 @@ def refresh_summary(spark: SparkSession, data_dir: str, table: str = "kiln_repor
     """(Re)build the named monthly revenue-per-category table; a rebuild replaces its contents."""
     use_utc(spark)
     db, _ = table.split(".")
-    _database(spark, db)
+    ensure_database(spark, db)
     summary = monthly_category_summary(read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "products"))
     summary.write.mode("overwrite").format("parquet").saveAsTable(table)
     return spark.table(table)
@@ -248,7 +247,7 @@ def sales_table_lifecycle(spark: SparkSession, data_dir: str, drop: bool = False
     """Create a database and a month-partitioned sales table, insert one row per sale, add a
     column, truncate the 2024-01 partition, and return the table (dropped when ``drop``)."""
     use_utc(spark)
-    db = _database(spark, "kiln_lifecycle")
+    db = ensure_database(spark, "kiln_lifecycle")
     table = f"{db}.sales_{uuid.uuid4().hex[:8]}"
     spark.sql(f"""CREATE TABLE {table} (sale_id BIGINT, sold_at TIMESTAMP, customer_id BIGINT, product_id BIGINT,
                   quantity INT, amount DECIMAL(10,2), month STRING) USING parquet PARTITIONED BY (month)""")
@@ -292,7 +291,7 @@ def monthly_sales_etl(spark: SparkSession, data_dir: str, table: str = "kiln_sal
     read_table(spark, data_dir, "purchases").write.mode("overwrite").options(**TEXT_OPTIONS).csv(text_path)
     loaded = spark.read.schema(PURCHASES_SCHEMA).options(**TEXT_OPTIONS).csv(text_path)
     db, _ = table.split(".")
-    _database(spark, db)
+    ensure_database(spark, db)
     staged = loaded.withColumn("year", F.year("sold_at")).withColumn("month", F.month("sold_at"))
     # Rows of one month and bucket meet in one task first, so each writes a single file.
     bucket = F.pmod(F.hash("customer_id"), F.lit(buckets))
@@ -321,7 +320,7 @@ def bucketed_join(spark: SparkSession, data_dir: str, buckets: int = 16, keep: b
     then join the two stored tables without reshuffling either: revenue per segment.  The tables are
     dropped once the report is computed, unless ``keep`` is set."""
     use_utc(spark)
-    db = _database(spark, "kiln_bucketed")
+    db = ensure_database(spark, "kiln_bucketed")
     suffix = uuid.uuid4().hex[:8]
     s_table, c_table = f"{db}.sales_{suffix}", f"{db}.customers_{suffix}"
     (sales(spark, data_dir, "customer_id", "amount").repartition(buckets, "customer_id").write.format("parquet")

@@ -10,7 +10,8 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("products", "shoppers", "profile_updates", "purchases", "log_lines", "sensor_readings",
-          "host_metrics", "job_runs", "trips", "routes", "posts", "follows", "stored_files", "directory_quotas")
+          "host_metrics", "job_runs", "trips", "routes", "posts", "follows", "stored_files", "directory_quotas",
+          "ip_ranges", "delivery_notes")
 
 
 def _norm(value):

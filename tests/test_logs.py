@@ -3,6 +3,7 @@
 import pytest
 
 from kiln.operators import logs as L
+from kiln.operators.addresses import address_segments, locate
 from kiln.plans import logs as P
 from tests.compare import assert_same
 from tests.conftest import data_dir
@@ -17,6 +18,8 @@ CASES = [
     ("error_summary", P.error_summary, P.ERROR_SUMMARY_SQL),
     ("recent_errors", P.recent_errors, P.RECENT_ERRORS_SQL),
     ("cluster_log_summary", P.cluster_log_summary, P.CLUSTER_LOG_SUMMARY_SQL),
+    ("enrich_ip", P.enrich_ip, P.ENRICH_IP_SQL),
+    ("web_traffic_report", P.web_traffic_report, P.WEB_TRAFFIC_REPORT_SQL),
     ("error_burst_alert", P.error_burst_alert, P.ERROR_BURST_ALERT_SQL),
 ]
 
@@ -68,12 +71,23 @@ def test_level_priority_is_list_order(spark):
     assert got == ["ERROR", "UNKNOWN", None]
 
 
-def test_enrich_ip_matches_brute_force(spark):
+def test_narrowest_range_gives_the_location(spark):
     # Address ranges and lines made up for the test.
-    ranges = spark.createDataFrame(
-        [("10.0.0.0", "10.1.255.255", "north"), ("10.2.0.0", "10.2.0.255", "south")],
-        "start_ip string, end_ip string, location string")
-    access = spark.createDataFrame([("10.0.5.1",), ("10.1.9.9",), ("10.2.0.7",), ("10.2.1.1",), ("bad",)],
-                                   "client string")
-    got = {r.client: r.location for r in P.enrich_ip_frames(access, ranges).collect()}
-    assert got == {"10.0.5.1": "north", "10.1.9.9": "north", "10.2.0.7": "south", "10.2.1.1": None, "bad": None}
+    rows = [(1, "10.0.0.0", "10.2.255.255", "north", None), (2, "10.1.0.0", "10.1.0.255", "north", "inner"),
+            (3, "10.1.0.200", "10.1.1.99", "north", "equal"), (4, "10.1.0.100", "10.1.0.100", None, "point"),
+            (5, "10.9.0.1", "10.8.0.0", "swapped", None), (6, "10.1.0.0", "10.1.0.255", "north", "later id"), (7, "bad", None, "none", None)]
+    ranges = spark.createDataFrame(rows, "range_id int, first_ip string, last_ip string, country string, city string")
+    expected = {"10.0.5.1": ("north", None), "10.1.0.1": ("north", "inner"), "10.1.0.100": (None, "point"), "10.1.0.101": ("north", "inner"),
+                "10.1.0.250": ("north", "equal"), "10.1.1.99": ("north", "equal"), "10.1.1.100": ("north", None), "10.2.255.255": ("north", None),
+                "10.3.0.0": (None, None), "10.8.5.5": (None, None), "bad": (None, None), None: (None, None)}
+    lines = spark.createDataFrame([(c,) for c in expected] * 2, "client string")
+    found = locate(lines, address_segments(ranges, ("country", "city")), location=("country", "city")).collect()
+    assert len(found) == 2 * len(expected) and {r.client: (r.country, r.city) for r in found} == expected
+
+
+def test_traffic_sums_agree(spark):
+    hits = {}
+    for r in P.web_traffic_report(spark, data_dir("odd")).collect():
+        hits.setdefault(r.kind, []).append(r.hits)
+    parsed = P._parsed_access_distinct(spark, data_dir("odd")).count()
+    assert sum(hits["hour"]) == sum(hits["status"]) == sum(hits["country"]) == parsed and len(hits["client"]) == 10
