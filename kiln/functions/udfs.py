@@ -1,7 +1,7 @@
 """User-written functions: a scalar function, an aggregate and a table function.
 
-These show how a team plugs its own logic into Spark.  The scalar function is an Arrow-batched
-pandas UDF (one Python call per batch, not per row) that is also registered for SQL.  The
+These show how a team plugs its own logic into Spark.  The scalar function bands a whole Arrow
+batch at once, without a Python step per row, and is also registered for SQL.  The
 aggregate is written as a composition of built-in aggregates, so Spark keeps its map-side
 partial phase and no group has to fit in one task.  The table function is a Python UDTF that
 turns one input row into several output rows.
@@ -9,32 +9,21 @@ turns one input row into several output rows.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf, udtf
+from pyspark.sql.functions import arrow_udf, udtf
 
 # Price band limits: below 20 is budget, 20 up to (not including) 100 standard, else luxury.
-BUDGET_BELOW = Decimal("20")
-LUXURY_FROM = Decimal("100")
-
-
-@pandas_udf(T.StringType())
-def price_band(price: pd.Series) -> pd.Series:
-    """Band a price: 'budget' < 20 <= 'standard' < 100 <= 'luxury'; null stays null."""
-    def band(p):
-        if p is None or (isinstance(p, float) and pd.isna(p)):
-            return None
-        p = Decimal(str(p))
-        if p < BUDGET_BELOW:
-            return "budget"
-        if p < LUXURY_FROM:
-            return "standard"
-        return "luxury"
-    return price.map(band)
+BUDGET_BELOW, LUXURY_FROM = 20, 100
+
+
+@arrow_udf(T.StringType())
+def price_band(price: pa.Array) -> pa.Array:
+    """Band prices: 'budget' < 20 <= 'standard' < 100 <= 'luxury'; null stays null."""
+    return pc.if_else(pc.less(price, BUDGET_BELOW), "budget", pc.if_else(pc.less(price, LUXURY_FROM), "standard", "luxury"))
 
 
 def register_price_band(spark: SparkSession, name: str = "price_band") -> None:

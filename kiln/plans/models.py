@@ -26,10 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators.ml import (
-    SEED, area_under_roc, feature_stages, logistic_pipeline, multiclass_metric, positive_probability, prepare,
+    SEED, area_under_roc, dense_codes, feature_stages, logistic_pipeline, multiclass_metric, positive_probability, prepare,
     slot_sources, split_by_key)
 from kiln.plans.common import sales
-from kiln.session import use_utc, work_path
+from kiln.session import shared_dir, use_utc, work_path
 from kiln.sources.tables import read_table
 
 log = logging.getLogger("kiln")
@@ -56,19 +56,18 @@ def fit_churn_model(train: DataFrame) -> PipelineModel:
     return logistic_pipeline(CHURN_NUMERIC, CHURN_CATEGORICAL).fit(train)
 
 
-def churn_report(spark: SparkSession, data_dir: str) -> dict:
-    """Test area under ROC of the churn model."""
+def churn_report(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
+    """(scores of the held-out customers, the area under the ROC curve on them) of one fitted churn model."""
     train, test = split_by_key(churn_frame(spark, data_dir), "customer_id")
-    auc = area_under_roc(fit_churn_model(train).transform(test))
-    log.info("churn model test area under ROC: %.4f", auc)
-    return {"test_auc": auc}
+    tested = fit_churn_model(train).transform(test)
+    report = {"test_auc": area_under_roc(tested)}
+    log.info("churn model test area under ROC: %.4f", report["test_auc"])
+    return _scored(tested), report
 
 
 def churn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Churn probability and prediction for every held-out customer (a fifth, by id)."""
-    train, test = split_by_key(churn_frame(spark, data_dir), "customer_id")
-    model = fit_churn_model(train)
-    return _scored(model.transform(test))
+    """Churn probability and prediction for every held-out customer (a fifth, by id); the area under the ROC curve is logged."""
+    return churn_report(spark, data_dir)[0]
 
 
 def saved_model_scoring(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -377,39 +376,42 @@ def purchase_ratings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return ratings, s.where(held)
 
 
-INT_MAX = 2**31 - 1
-
-
 def product_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Ten products per customer by implicit-feedback collaborative filtering (ALS).
+    """Ten products per customer by implicit-feedback collaborative filtering.
 
-    ALS keys users and items by 32-bit integers; larger ids are refused rather than wrapped.
-    """
+    The factorisation takes 32-bit numbers for customers and products, so both are numbered without gaps first."""
     ratings, _ = purchase_ratings(spark, data_dir)
-    top = ratings.agg(F.max("customer_id"), F.max("product_id"), F.min("customer_id"), F.min("product_id")).first()
-    if any(v is not None and abs(v) > INT_MAX for v in top):
-        raise ValueError("customer or product ids exceed the 32-bit range ALS supports")
-    als = ALS(userCol="customer_id", itemCol="product_id", ratingCol="rating", implicitPrefs=True, rank=16,
+    shared_dir(spark)
+    customers = dense_codes(ratings, "customer_id", "customer").checkpoint()
+    products = dense_codes(ratings, "product_id", "product").checkpoint()
+    numbered = ratings.join(customers, "customer_id").join(products, "product_id").select("customer", "product", "rating")
+    als = ALS(userCol="customer", itemCol="product", ratingCol="rating", implicitPrefs=True, rank=16,
               maxIter=10, regParam=0.05, alpha=10.0, seed=SEED, coldStartStrategy="drop")
-    recs = als.fit(ratings).recommendForAllUsers(k)
-    return recs.select("customer_id", F.posexplode("recommendations").alias("pos", "r")).select(
-        F.col("customer_id").cast("bigint").alias("customer_id"), (F.col("pos") + 1).cast("int").alias("rank"), F.col("r.product_id").cast("bigint").alias("product_id"),
-        F.col("r.rating").cast("double").alias("score"))
-
-
-def recommendation_hit_share(spark: SparkSession, data_dir: str, recs: DataFrame) -> float:
-    """Share of held-out sales of recommended customers whose product category equals the most
-    frequent category among that customer's recommendations (null categories never match)."""
-    _, held = purchase_ratings(spark, data_dir)
-    cats = read_table(spark, data_dir, "products").select("product_id", "category")
-    top = (recs.join(cats, on="product_id").where(F.col("category").isNotNull()).groupBy("customer_id", "category")
-           .agg(F.count("*").alias("n")).groupBy("customer_id")
-           .agg(F.max(F.struct("n", F.col("category"))).alias("b")).select("customer_id", F.col("b.category").alias("top")))
-    scored = held.join(recs.select("customer_id").distinct(), on="customer_id").join(cats, on="product_id", how="left") \
-        .join(top, on="customer_id", how="left")
-    row = scored.agg(F.avg((F.col("category") == F.col("top")).cast("double")).alias("share"),
-                     F.count("*").alias("n")).first()
-    return float(row["share"] or 0.0)
+    recs = als.fit(numbered).recommendForAllUsers(k).select("customer", F.posexplode("recommendations").alias("pos", "r"))
+    return (recs.select("customer", (F.col("pos") + 1).cast("int").alias("rank"), "r.product", F.col("r.rating").cast("double").alias("score"))
+            .join(customers, "customer").join(products, "product").select("customer_id", "rank", "product_id", "score"))
+
+
+def recommendation_hits(recommended: DataFrame, held_out: DataFrame, products: DataFrame) -> DataFrame:
+    """How many ``held_out`` sales of customers with recommendations are in the customer's top category.
+
+    That is the most frequent category among the recommended products; of equally frequent ones, that of the best product.  Products
+    without a category have none and match none."""
+    categories = products.select("product_id", "category")
+    top = (recommended.join(categories, "product_id").where("category IS NOT NULL").groupBy("customer_id", "category")
+           .agg(F.count("*").alias("n"), F.min("rank").alias("best"))
+           .groupBy("customer_id").agg(F.max_by("category", F.struct("n", -F.col("best"))).alias("top")))
+    known = recommended.select("customer_id").distinct().join(top, "customer_id", "left")
+    matches = F.count_if(F.col("category") == F.col("top"))
+    return (held_out.join(known, "customer_id").join(categories, "product_id", "left")
+            .agg(F.count("*").alias("held_out"), matches.alias("hits"))
+            .withColumn("hit_share", F.try_divide("hits", "held_out")))
+
+
+def recommendation_hit_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of held-out sales in the top category recommended to their customer, without knowledge of those sales."""
+    _, held_out = purchase_ratings(spark, data_dir)
+    return recommendation_hits(product_recommendations(spark, data_dir), held_out, read_table(spark, data_dir, "products"))
 
 
 def retail_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -375,13 +375,17 @@ def customer_orders(purchases: DataFrame) -> DataFrame:
 
 def nested_json_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Customers with their nested purchase lists written as JSON lines and read back with a
-    declared schema."""
+    declared schema.  The run fails unless the lists, flattened again, hold every sale."""
     use_utc(spark)
     path = output or work_path(spark, "customer-orders-json")
     customer_orders(read_table(spark, data_dir, "purchases")).write.mode("overwrite").options(
         timestampFormat=TEXT_OPTIONS["timestampFormat"]).json(path)
-    return spark.read.schema(CUSTOMER_ORDERS_SCHEMA).options(
+    back = spark.read.schema(CUSTOMER_ORDERS_SCHEMA).options(
         timestampFormat=TEXT_OPTIONS["timestampFormat"]).json(path)
+    exported, orders = flatten_orders(back).count(), back.agg(F.sum("orders")).first()[0] or 0
+    if exported != orders:
+        raise RuntimeError(f"export check failed: {exported} of {orders} sales in {path}")
+    return back
 
 
 def flatten_orders(nested: DataFrame) -> DataFrame:

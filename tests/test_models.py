@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from kiln.operators.ml import area_under_roc, split_by_key
+from kiln.operators.ml import area_under_roc, dense_codes, logistic_pipeline, prepare, split_by_key
 from kiln.plans import models as M
 from tests.conftest import data_dir
 
@@ -15,7 +15,32 @@ def test_churn_classifier_beats_chance(spark):
     out = M.churn_classifier(spark, D)
     assert out.where((F.col("customer_id") % 5) != 0).count() == 0
     assert out.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
-    assert M.churn_report(spark, D)["test_auc"] >= 0.70
+    assert M.churn_report(spark, D)[1]["test_auc"] >= 0.70
+
+
+def test_unseen_category_is_scored_without_an_indicator(spark):
+    rows = [(i, float(i), "abc"[i % 3 if i < 50 else 0], float(i % 7 == 0)) for i in range(100)]  # made up for the test
+    schema = "id int, x double, kind string, label double"
+    train = prepare(spark.createDataFrame(rows, schema), ["x"], ["kind"])
+    model = logistic_pipeline(["x"], ["kind"]).fit(train)
+    new = prepare(spark.createDataFrame([(i, 5.0, k, 0.0) for i, k in enumerate(["new", "c", "b", "a", None])], schema), ["x"], ["kind"])
+    found = {r.kind: r.features.toArray().tolist() for r in model.transform(new).collect()}
+    assert found == {"new": [5, 0, 0], "c": [5, 0, 0], "b": [5, 0, 1], "a": [5, 1, 0], None: [5, 0, 0]}
+
+
+def test_dense_codes_have_no_gaps(spark):
+    ids = [2**40 + 3 * i for i in range(500)] * 2 + [None]
+    found = dense_codes(spark.createDataFrame([(i,) for i in ids], "id bigint"), "id", "code", buckets=7).collect()
+    assert sorted(r.code for r in found) == list(range(500)) and len({r.id for r in found}) == 500
+
+
+def test_top_category_ties_go_to_the_best_product(spark):
+    # Recommendations and sales made up for the test.
+    recommended = spark.createDataFrame([(1, 1, 10), (1, 2, 20), (1, 3, 21), (1, 4, 11), (1, 5, 30), (2, 1, 30)], "customer_id int, rank int, product_id int")
+    products = spark.createDataFrame([(10, "b"), (11, "b"), (20, "a"), (21, "a"), (30, None)], "product_id int, category string")
+    sold = spark.createDataFrame([(1, 11), (1, 20), (1, 30), (1, 99), (2, 30), (3, 10)], "customer_id int, product_id int")
+    assert tuple(M.recommendation_hits(recommended, sold, products).first()) == (5, 1, 0.2)
+    assert tuple(M.recommendation_hits(recommended, sold.limit(0), products).first()) == (0, 0, None)
 
 
 def test_tree_models_importances(spark):
@@ -117,7 +142,7 @@ def test_recommendations(spark):
     bad = recs.groupBy("customer_id").agg(F.count("*").alias("n"), F.count_distinct("product_id").alias("d")) \
         .where("n > 10 OR n <> d").count()
     assert bad == 0
-    assert M.recommendation_hit_share(spark, D, recs) >= 0.25
+    assert M.recommendation_hit_share(spark, D).first().hit_share >= 0.25
 
 
 def test_hashed_features_fixed_width(spark):
