@@ -16,6 +16,7 @@ from kiln.operators.ml import feature_stages, prepare
 from kiln.plans import sales
 from kiln.sources.tables import LOG_LINES_SCHEMA, PURCHASES_SCHEMA, SENSOR_SCHEMA
 from kiln.streaming import jobs as S
+from kiln.streaming import totals
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
@@ -40,16 +41,17 @@ def land(spark, folder, schema, *batches):
 def test_sales_a_month_late_still_count(spark, tmp_path):
     late = NOON - dt.timedelta(days=30)
     stream = land(spark, str(tmp_path / "in"), PURCHASES_SCHEMA, [sale(1, NOON)], [sale(2, NOON)], [sale(3, late), sale(1, NOON)])
-    S.replace_each_batch(S.window_counts(stream, "sold_at", "channel", "sale_id"), str(tmp_path / "out"), str(tmp_path / "ckpt"))
-    assert {r.window_start: r.n for r in spark.read.parquet(str(tmp_path / "out")).collect()} == {NOON: 2, late: 1}
+    folder = str(tmp_path / "out")
+    totals.total_new_rows(stream, folder, F.col("sale_id"), "sold_at", lambda new: totals.window_sales(new, "sold_at", "channel"))
+    assert {r.window_start: r.n for r in totals.totals(spark, folder, n=F.sum).collect()} == {NOON: 2, late: 1}
 
 
 def test_readings_days_late_still_count(spark, tmp_path):
     late = NOON - dt.timedelta(days=5)
     first = (1, "A", NOON, NOON, 11.0, None)
     stream = land(spark, str(tmp_path / "in"), SENSOR_SCHEMA, [first], [(1, "A", NOON, NOON, 10.0, 1.0)], [(1, "A", late, NOON, 99.0, None), first])
-    S.upsert_by_batch(S.running_max(S.distinct_readings(stream)), str(tmp_path / "out"), str(tmp_path / "ckpt"))
-    r = S.latest_rows(spark, str(tmp_path / "out"), "sensor_id").first()
+    totals.total_new_rows(stream, str(tmp_path / "out"), totals.whole_row(stream), "ts", totals.highest_temperatures)
+    r = totals.totals(spark, str(tmp_path / "out"), max_temperature=F.max, readings=F.sum, last_ts=F.max).first()
     assert (r.max_temperature, r.readings, r.last_ts) == (99.0, 3, NOON)
 
 
