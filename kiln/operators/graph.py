@@ -15,18 +15,47 @@ from pyspark.sql import functions as F
 
 from kiln.session import shared_dir
 
+EDGES_PER_SLICE = 1_000_000
+MOST_HUBS = 10_000
+#: Results of so many rounds are read side by side before they are stored as one table.
+ROUNDS_KEPT_APART = 16
+
 
 def _checkpoint(df: DataFrame) -> DataFrame:
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def _by_source(edges: DataFrame, key: str = "src") -> DataFrame:
-    """Edges hash-partitioned by ``key`` and checkpointed once: a checkpoint keeps its
-    partitioning, so joining them with per-vertex state on ``key`` in later rounds shuffles
-    only the (smaller) state, never the edges again."""
-    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return _checkpoint(edges.repartition(n, key))
+class _Neighbours:
+    """Edges stored once, spread by the vertex they are looked up from, for joining with changing values of the vertices.
+
+    The stored edges keep their partitioning, so a round shuffles only the (smaller) values.  A vertex with very many edges, a hub, has them
+    cut into slices that lie in different partitions, and its value is copied to each slice.  A slice holds ``EDGES_PER_SLICE`` edges, or
+    a ``MOST_HUBS``-th of all edges if that is more, so there are fewer hubs than ``MOST_HUBS`` and their list fits into every task."""
+
+    def __init__(self, edges: DataFrame, key: str, other: str):
+        self.key = key
+        spark = edges.sparkSession
+        counts = edges.groupBy(key).agg(F.count("*").alias("n"))
+        total = edges.count()
+        size = max(EDGES_PER_SLICE, total // MOST_HUBS)
+        hubs = counts.where(F.col("n") > size).select(key, F.ceil(F.col("n") / size).cast("int").alias("_slices")).collect()
+        self.hubs = F.broadcast(spark.createDataFrame(hubs, f"{key} bigint, _slices int")) if hubs else None
+        slice_of = F.pmod(F.xxhash64(other), F.coalesce("_slices", F.lit(1))).cast("int") if hubs else F.lit(0)
+        sliced = self._with_slices(edges).withColumn("_slice", slice_of).drop("_slices")
+        self.edges = _checkpoint(sliced.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), key, "_slice"))
+
+    def _with_slices(self, rows: DataFrame) -> DataFrame:
+        return rows if self.hubs is None else rows.join(self.hubs, self.key, "left")
+
+    def join(self, values: DataFrame) -> DataFrame:
+        """Every edge whose ``key`` vertex is in ``values`` (``id`` and further columns), with those columns."""
+        v = values.withColumnRenamed("id", self.key)
+        if self.hubs is None:
+            v = v.withColumn("_slice", F.lit(0))
+        else:
+            v = self._with_slices(v).withColumn("_slice", F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1))).drop("_slices")
+        return self.edges.join(v, [self.key, "_slice"]).drop("_slice")
 
 
 def undirected(edges: DataFrame, drop_loops: bool = True) -> DataFrame:
@@ -59,12 +88,12 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = 1e-4, reset: fl
     per round, and lineage never spans more than one block.
     """
     out_deg = edges.groupBy("src").agg(F.count("*").alias("outdeg"))
-    weighted = _by_source(edges.select("src", "dst").join(out_deg, on="src")
-                          .select("src", "dst", (1.0 / F.col("outdeg")).alias("w")))
+    weighted = _Neighbours(edges.select("src", "dst").join(out_deg, on="src")
+                           .select("src", "dst", (1.0 / F.col("outdeg")).alias("w")), "src", "dst")
     ids = _checkpoint(vertices.select("id"))
 
     def step(ranks: DataFrame) -> DataFrame:
-        contrib = (weighted.join(ranks.withColumnRenamed("id", "src"), on="src")
+        contrib = (weighted.join(ranks)
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("s")))
         return (ids.join(contrib.withColumnRenamed("dst", "id"), on="id", how="left")
                 .select("id", (F.lit(reset) + F.lit(1 - reset) * F.coalesce("s", F.lit(0.0))).alias("rank")))
@@ -96,11 +125,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     messages, so late rounds touch only the still-active frontier.  It needs as many rounds as
     the graph's diameter; ``connected_components_star`` bounds rounds for long chains.
     """
-    nbr = _by_source(undirected(edges, drop_loops=True).distinct())
+    nbr = _Neighbours(undirected(edges, drop_loops=True).distinct(), "src", "dst")
     labels = _checkpoint(vertices.select("id", F.col("id").alias("label")))
     active = labels
     for _ in range(max_rounds):
-        msgs = (nbr.join(active.withColumnRenamed("id", "src"), on="src")
+        msgs = (nbr.join(active)
                 .groupBy("dst").agg(F.min("label").alias("cand")).withColumnRenamed("dst", "id"))
         improved = _checkpoint(msgs.join(labels, on="id").where(F.col("cand") < F.col("label"))
                                .select("id", F.col("cand").alias("label")))
@@ -156,10 +185,10 @@ def connected_components_star(vertices: DataFrame, edges: DataFrame, max_rounds:
 def label_propagation(vertices: DataFrame, edges: DataFrame, rounds: int = 5) -> DataFrame:
     """Synchronous label propagation: each vertex with neighbours takes the label most frequent
     among them in the previous round (multiplicity counts; ties to the lowest label)."""
-    nbr = _by_source(undirected(edges, drop_loops=True))
+    nbr = _Neighbours(undirected(edges, drop_loops=True), "src", "dst")
     labels = _checkpoint(vertices.select("id", F.col("id").alias("label")))
     for _ in range(rounds):
-        counts = (nbr.join(labels.withColumnRenamed("id", "src"), on="src")
+        counts = (nbr.join(labels)
                   .groupBy("dst", "label").agg(F.count("*").alias("n")))
         best = counts.groupBy("dst").agg(F.max(F.struct(F.col("n"), (-F.col("label")).alias("neg"))).alias("b"))
         chosen = best.select(F.col("dst").alias("id"), (-F.col("b.neg")).alias("new"))
@@ -176,19 +205,17 @@ def hop_distances(vertices: DataFrame, edges: DataFrame, landmarks: list[int],
     only the newly reached frontier each round.
     """
     spark = vertices.sparkSession
-    rev = _by_source(edges.select(F.col("dst").alias("at"), F.col("src").alias("id")).distinct(), "at")
+    followers = _Neighbours(edges.select(F.col("dst").alias("at"), F.col("src").alias("from")).distinct(), "at", "from")
     seeds = spark.createDataFrame([(int(l),) for l in landmarks], "landmark long")
     known = _checkpoint(vertices.join(seeds, vertices["id"] == seeds["landmark"])
                         .select("id", "landmark", F.lit(0).alias("hops")))
     frontier = known
-    for _ in range(max_rounds):
-        step = (frontier.withColumnRenamed("id", "at").join(rev, on="at")
-                .select("id", "landmark", (F.col("hops") + 1).alias("hops")).distinct())
-        fresh = _checkpoint(step.join(known, on=["id", "landmark"], how="left_anti"))
-        if fresh.isEmpty():
+    for done in range(1, max_rounds + 1):
+        step = followers.join(frontier).select(F.col("from").alias("id"), "landmark", (F.col("hops") + 1).alias("hops")).distinct()
+        frontier = _checkpoint(step.join(known, on=["id", "landmark"], how="left_anti"))
+        if frontier.isEmpty():
             break
-        known = _checkpoint(known.unionByName(fresh))
-        frontier = fresh
+        known = _with_round(known, frontier, done)
     else:
         raise RuntimeError(f"hop distances did not converge in {max_rounds} rounds")
     pairs = vertices.select("id", F.explode(F.array(*[F.lit(int(l)).cast("bigint") for l in landmarks])).alias("landmark"))
@@ -196,28 +223,30 @@ def hop_distances(vertices: DataFrame, edges: DataFrame, landmarks: list[int],
         "id", "landmark", F.col("hops").cast("int").alias("hops"))
 
 
+def _with_round(known: DataFrame, found: DataFrame, done: int) -> DataFrame:
+    """``known`` with the stored rows of one more round; earlier rows are written again only now and then."""
+    both = known.unionByName(found)
+    return both if done % ROUNDS_KEPT_APART else _checkpoint(both)
+
+
 def weighted_distances(edges: DataFrame, source: int, max_rounds: int = 100_000) -> DataFrame:
     """Cheapest directed path cost from ``source`` (edge cost = weight) and the fewest edges
     among the cheapest paths; unreachable vertices are omitted.
 
-    Bellman-Ford relaxation from the vertices improved in the previous round only.
+    Each round relaxes the edges of the vertices improved in the round before and stores only the new improvements.  A vertex's
+    distance is the best of its rows.
     """
     spark = edges.sparkSession
-    e = _by_source(edges.groupBy("src", "dst").agg(F.min("weight").cast("bigint").alias("w")))
-    best = _checkpoint(spark.createDataFrame([(int(source), 0, 0)], "id long, cost long, hops long"))
-    changed = best
-    for _ in range(max_rounds):
-        cand = (changed.withColumnRenamed("id", "src").join(e, on="src")
-                .groupBy("dst").agg(F.min(F.struct((F.col("cost") + F.col("w")).alias("cost"),
-                                                   (F.col("hops") + 1).alias("hops"))).alias("c"))
-                .select(F.col("dst").alias("id"), F.col("c.cost").alias("cost"), F.col("c.hops").alias("hops")))
-        better = _checkpoint(
-            cand.join(best.withColumnRenamed("cost", "old_cost").withColumnRenamed("hops", "old_hops"),
-                      on="id", how="left")
-            .where(F.col("old_cost").isNull() | (F.struct("cost", "hops") < F.struct("old_cost", "old_hops")))
-            .select("id", "cost", "hops"))
-        if better.isEmpty():
-            return best.select("id", "cost", F.col("hops").cast("int").alias("hops"))
-        best = _checkpoint(best.join(better, on="id", how="left_anti").unionByName(better))
-        changed = better
+    followed = _Neighbours(edges.groupBy("src", "dst").agg(F.min("weight").cast("bigint").alias("w")), "src", "dst")
+    known = changed = _checkpoint(spark.createDataFrame([(int(source), 0, 0)], "id long, cost long, hops long"))
+    for done in range(1, max_rounds + 1):
+        step = F.min(F.struct((F.col("cost") + F.col("w")).alias("cost"), (F.col("hops") + 1).alias("hops"))).alias("c")
+        reached = followed.join(changed).groupBy("dst").agg(step).select(F.col("dst").alias("id"), "c.cost", "c.hops")
+        old = known.select(F.col("id").alias("old_id"), F.struct("cost", "hops").alias("old"))
+        as_good = (F.col("id") == F.col("old_id")) & (F.col("old") <= F.struct("cost", "hops"))
+        changed = _checkpoint(reached.join(old, as_good, "left_anti"))
+        if changed.isEmpty():
+            best = known.groupBy("id").agg(F.min(F.struct("cost", "hops")).alias("c"))
+            return best.select("id", "c.cost", F.col("c.hops").cast("int").alias("hops"))
+        known = _with_round(known, changed, done)
     raise RuntimeError(f"weighted distances did not converge in {max_rounds} rounds")

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from kiln.operators import graph as G
 from kiln.plans import graphs as GR
@@ -144,3 +145,19 @@ def test_star_components_on_a_long_chain(spark):
     got = {r.id: r.label for r in G.connected_components_star(v, e).collect()}
     assert all(got[i] == 1 for i in range(1, n + 1))
     assert got[n + 5] == n + 5 and got[n + 6] == n + 5 and got[n + 7] == n + 7
+
+
+def test_hub_edges_are_spread_and_results_stay_equal(spark, monkeypatch):
+    vertices, edges = GR.follower_graph(spark, data_dir("odd"))
+
+    def results():
+        return [sorted(map(tuple, df.collect()), key=repr) for df in (
+            G.label_propagation(vertices, edges, 2), G.hop_distances(vertices, edges, [1, 2]), G.weighted_distances(edges, 1))]
+    whole = results()
+    monkeypatch.setattr(G, "EDGES_PER_SLICE", 10)
+    monkeypatch.setattr(G, "MOST_HUBS", 1_000_000)
+    assert results() == whole
+    spread = G._Neighbours(edges.select("src", "dst"), "dst", "src").edges
+    hub = spread.groupBy("dst").count().agg(F.max("count")).first()[0]
+    largest = spread.groupBy("dst", "_slice").count().agg(F.max("count")).first()[0]
+    assert hub > 50 and largest <= 25
