@@ -7,8 +7,8 @@ probability of being good.  Their mean, weighted by line length, is calibrated t
 among those with such a mean; that is the document's score.
 
 The field is fitted on a bounded sample of labelled documents, whose lines all take their document's label.
-Of those documents only line features (numbers, no text) reach the driver.  Scoring is one pass without a shuffle.
-A null or empty text counts as one empty line.
+Of those documents only line features (numbers, no text) reach the driver, of at most about ``TRAINING_LINES`` lines.  Scoring is one
+pass without a shuffle.  A null or empty text counts as one empty line; repeated rows get equal scores.
 """
 
 from __future__ import annotations
@@ -18,16 +18,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from kiln.llm.batches import raw_texts, record_batch, slices
 from kiln.llm.labelled import fit_logistic, held_out, training_rows
+from kiln.llm.storage import saved
 from kiln.sources.tables import read_table
 
 TRAINING_ROWS = 4_000
+TRAINING_LINES = 200_000
 THRESHOLD = 0.3
 ROUNDS = 150
 RIDGE = 1e-3
@@ -159,9 +161,9 @@ def document_scores(documents: list[bytes], field: LineField) -> np.ndarray:
     return _sigmoid(slope * _log_odds(_means(*line_features(documents), field)) + offset)
 
 
-def learn_line_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> LineField:
+def learn_line_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, lines: int = TRAINING_LINES) -> LineField:
     """Fit the field on ``labels`` (``doc_id``, ``quality``) outside the held-out fifth, on at most about ``rows``
-    documents.  Without any label every document scores one half."""
+    documents with ``lines`` lines in all.  Without any label every document scores one half."""
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -173,8 +175,10 @@ def learn_line_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_
                  pa.array([x[b - n:b].astype("<f4").tobytes() for b, n in zip(ends, counts)])],
                 names=["doc_id", "label", "n", "x"])
 
-    found = (training_rows(docs, labels, "quality", rows)
-             .mapInArrow(measure, "doc_id string, label bigint, n bigint, x binary").toPandas()
+    measured = saved(training_rows(docs, labels, "quality", rows).mapInArrow(measure, "doc_id string, label bigint, n bigint, x binary"))
+    so_far = Window.orderBy(F.xxhash64("doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    chosen = measured.select("doc_id", (F.sum("n").over(so_far) - F.col("n")).alias("lines")).where(F.col("lines") < lines)
+    found = (measured.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi").toPandas()
              .sort_values(["doc_id", "x"], kind="stable"))  # the same sums in any order of the rows
     if found.empty:
         return LineField(np.zeros(N_FEATURES), np.zeros((2, 2)))

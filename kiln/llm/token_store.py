@@ -57,11 +57,17 @@ def from_planes(planes: list[bytes], count: int, unit: str = "byte") -> np.ndarr
     return np.ascontiguousarray(rows.T).view("<u4").ravel()
 
 
+def native_address(path: str) -> str:
+    """``path`` as the file library knows it: Hadoop has more than one name for S3."""
+    scheme, separator, rest = path.partition("://")
+    return f"s3://{rest}" if separator and scheme in ("s3a", "s3n") else path
+
+
 class _Writer:
     """Writes one file block by block."""
 
     def __init__(self, path: str, unit: str):
-        self._fs, self._path = fs.FileSystem.from_uri(path)
+        self._fs, self._path = fs.FileSystem.from_uri(native_address(path))
         self._fs.create_dir(self._path.rpartition("/")[0], recursive=True)
         self._own = f"{self._path}.{uuid.uuid4().hex}"
         self._out = self._fs.open_output_stream(self._own)
@@ -98,7 +104,7 @@ class _Writer:
 
 def read_blocks(path: str) -> tuple[pa.Table, Iterator[np.ndarray]]:
     """A file's documents (``doc_id``, ``n_tokens``) and its blocks of ids in order."""
-    store, name = fs.FileSystem.from_uri(path)
+    store, name = fs.FileSystem.from_uri(native_address(path))
     source = store.open_input_file(name)
     end = source.size() - 8
     length = int.from_bytes(source.read_at(8, end), "little")

@@ -3,13 +3,14 @@
 Byte-level BPE never merges across the start of a word, and most words of a corpus are old acquaintances.
 ``Encoder`` therefore cuts texts at single spaces, has only pieces that it does not remember encoded, all in one
 call, and puts the ids together again with array operations.  The ids are those of encoding the whole text by
-the ``tokenizers`` library.  A text in which white space meets a space is encoded whole, because there the cut could
-matter.
+the ``tokenizers`` library.  A text in which white space meets a space, or that names a special token, is encoded whole, because
+there the cut could matter.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -29,14 +30,15 @@ def tokenizer_path(folder: str | None = None) -> str:
 
 
 class Encoder:
-    """Token ids as little-endian unsigned 32-bit integers; special tokens' names in a text are ordinary text."""
+    """Token ids as little-endian unsigned 32-bit integers; a special token's name in a text gives that token's id."""
 
     def __init__(self, tokenizer_json: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task for each core already
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
+        special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._encoded_whole = "|".join([_SPACE + " ", *special])
         vocabulary = self._tokenizer.get_vocab()
         self._bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
         for token, i in vocabulary.items():
@@ -83,7 +85,7 @@ class Encoder:
     def encode(self, column: pa.Array) -> list[bytes]:
         """The ids of every text of a string column; null is an empty text."""
         column = pc.fill_null(column, "")
-        whole = pc.match_substring_regex(column, _SPACE + " ")
+        whole = pc.match_substring_regex(column, self._encoded_whole)
         direct = iter(self._direct(column.filter(whole).to_pylist()))
         cut = iter(self._encode_cut(column.filter(pc.invert(whole))))
         return [next(direct if odd else cut) for odd in whole.to_pylist()]
