@@ -2,7 +2,10 @@
 
 Each stage takes the documents that the stage before it kept and returns a DataFrame; the result is written as
 Parquet and read again, so a stage starts from a stored table and a lost executor never costs more than the stage at
-work.  All stages but the last return the columns of ``documents``.
+work.  All stages but the last return the columns of ``documents``, extra ones included.
+
+A null text counts as empty, so the quality rules reject it.  Of repeated rows one stays, as of any near duplicates.  An empty table gives
+no sequences.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm.compression_rules import keep_good_documents
+from kiln.llm.compression_rules import keep_good_documents, learn_limits
 from kiln.llm.decontaminate import remove_contaminated
 from kiln.llm.packing import pack_documents
 from kiln.llm.secret_scan import redact_documents
@@ -20,8 +23,8 @@ from kiln.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the word rules and the compression bands."""
-    return keep_good_documents(docs)
+    """Documents that pass the word rules and the compression limits, which the labels stored in ``data_dir`` set."""
+    return keep_good_documents(docs, learn_limits(docs, read_table(spark, data_dir, "labels")))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
