@@ -1,6 +1,5 @@
 """Join building blocks.
 
-* ``fits_broadcast`` proves that a table is small enough to be copied to every task.
 * ``join_hot_split`` handles a fact table where a few keys hold a large share of the rows:
   the hot keys are found from a sample, their few dimension rows are broadcast, and only the
   remaining rows take the shuffled join.  No row is dropped; the sample only picks the plan.
@@ -14,19 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A dimension up to this many rows is replicated to every task instead of shuffled.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def _keys(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows (counted, so the bound is proven)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def hot_keys(df: DataFrame, key: str, share: float = 0.01, fraction: float = 0.02,
              seed: int = 7, limit: int = 100) -> list:
     """Keys holding more than ``share`` of the rows, estimated from a sample.

@@ -68,13 +68,6 @@ def sliced_lag(df: DataFrame, key: str, order_ts: str, tiebreak: Sequence[str],
     return joined.drop(_SLICE, "_prior")
 
 
-def sliced_previous(df: DataFrame, key: str, order_ts: str, tiebreak: Sequence[str], out: str,
-                    unit: str = "hour") -> DataFrame:
-    """``order_ts`` of the previous row per ``key`` ordered by ``order_ts`` then ``tiebreak``."""
-    return sliced_lag(df, key, order_ts, tiebreak, [order_ts], prefix="_prev_", unit=unit) \
-        .withColumnRenamed(f"_prev_{order_ts}", out)
-
-
 def sliced_row_number(df: DataFrame, key: str, order_ts: str, tiebreak: Sequence, out: str,
                       unit: str = "hour") -> DataFrame:
     """``row_number()`` per ``key`` ordered by ``order_ts`` then ``tiebreak`` (columns), computed
@@ -96,9 +89,3 @@ def trailing_mean(value: str, partition: Sequence[str], order: Sequence[str], ro
     """
     w = Window.partitionBy(*partition).orderBy(*order).rowsBetween(-(rows - 1), 0)
     return F.avg(F.col(value).cast("double")).over(w)
-
-
-def counter_steps(value: str, partition: Sequence[str], order: Sequence[str]) -> Column:
-    """Step from the previous reading of a cumulative counter; a drop (reset) counts 0, the first is null."""
-    step = F.col(value) - F.lag(value).over(Window.partitionBy(*partition).orderBy(*order))
-    return F.when(step < 0, F.lit(0)).otherwise(step)

@@ -16,6 +16,7 @@ from kiln.functions.udfs import (
     TagPositions, geometric_mean, positive_count, price_band, register_price_band)
 from kiln.plans.common import sales
 from kiln.session import work_path
+from kiln.sources.files import write_partitioned
 from kiln.sources.tables import read_table
 
 
@@ -318,8 +319,7 @@ def clean_records_etl(spark: SparkSession, data_dir: str, output: str | None = N
     """Upper-case names and zero-fill salaries, write Parquet partitioned by join year and
     month (replacing earlier output), and return the written folder as read back."""
     path = output or work_path(spark, "clean-records")
-    clean_records_frames(_shoppers(spark, data_dir)).repartition("year", "month").write.mode("overwrite") \
-        .option("partitionOverwriteMode", "static").partitionBy("year", "month").parquet(path)
+    write_partitioned(clean_records_frames(_shoppers(spark, data_dir)), path, ["year", "month"], mode="overwrite")
     back = spark.read.parquet(path)
     return back.select("customer_id", "name", "joined_on", "salary",
                        F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))

@@ -59,9 +59,9 @@ def follow_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     Followed accounts with very many followers are hot join keys; they are split off and
     joined through a broadcast of their few handle rows.
     """
-    vertices, edges = follower_graph(spark, data_dir)
     raw = read_table(spark, data_dir, "follows")
-    handles = vertices.select("id", "handle")
+    edges = raw.distinct()
+    handles = latest_handles(read_table(spark, data_dir, "posts")).withColumnRenamed("user_id", "id")
     with_src = join_hot_split(edges, handles.withColumnRenamed("id", "src").withColumnRenamed("handle", "src_handle"),
                               "src", how="left", sample_from=raw)
     both = join_hot_split(with_src, handles.withColumnRenamed("id", "dst").withColumnRenamed("handle", "dst_handle"),

@@ -324,3 +324,58 @@ w AS (SELECT host, time_bucket(INTERVAL 5 MINUTE, t) - INTERVAL 5 MINUTE * k AS
 SELECT host, CAST(ws AS TIMESTAMPTZ) AS window_start, CAST(ws + INTERVAL 1 HOUR AS TIMESTAMPTZ) AS window_end, COUNT(*) AS errors
 FROM w GROUP BY host, ws HAVING COUNT(*) > 3
 """
+
+
+# --------------------------------------------------------------------------------------
+# Break-in attempts
+# --------------------------------------------------------------------------------------
+
+#: A login that failed or succeeded, with the address after the last "from".
+LOGIN_PATTERN = r"(?s)^(Failed|Accepted)( .*)? from (\S+) port [0-9]+"
+
+
+def login_attempts(syslog: DataFrame) -> DataFrame:
+    """``failed``, ``address``, ``log_host`` and ``ts`` of the logins among parsed system log lines."""
+    message = F.col("message")
+    logins = syslog.where((F.col("program") == "sshd") & message.rlike(LOGIN_PATTERN))
+    return logins.select((F.regexp_extract(message, LOGIN_PATTERN, 1) == "Failed").alias("failed"),
+                         F.regexp_extract(message, LOGIN_PATTERN, 3).alias("address"), "log_host", "ts")
+
+
+def intrusion_report(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """Per address with failed logins: how many, on how many hosts, when, the most within an hour, whether it got in at or after its
+    first failure, and its web requests.
+
+    Failures are counted per second before the hour slides over them, so an address that never stops trying has at most one
+    row a second to sort.
+    """
+    logins = login_attempts(parse_syslog_lines(_distinct_lines(spark, data_dir, "syslog"), year, keep=KEEP).where("parsed"))
+    failures = logins.where("failed")
+    hour = Window.partitionBy("address").orderBy(F.unix_seconds("ts")).rangeBetween(-3599, 0)
+    tried = (failures.groupBy("address", "ts").agg(F.count("*").alias("n")).withColumn("hour", F.sum("n").over(hour))
+             .groupBy("address").agg(F.sum("n").alias("failed"), F.min("ts").alias("first_failed"), F.max("ts").alias("last_failed"),
+                                     F.max("hour").alias("busiest_hour")))
+    hosts = failures.groupBy("address").agg(F.count_distinct("log_host").alias("hosts"))
+    accepted = logins.where("NOT failed").groupBy("address").agg(F.max("ts").alias("accepted"))
+    web = (_parsed_access_distinct(spark, data_dir).groupBy(F.col("client").alias("address"))
+           .agg(F.count("*").alias("requests"), F.count_if(F.col("status") >= 400).alias("errors")))
+    joined = tried.join(hosts, "address").join(accepted, "address", "left").join(web, "address", "left")
+    return joined.select("address", "failed", "hosts", "first_failed", "last_failed", "busiest_hour",
+                         F.coalesce(F.col("accepted") >= F.col("first_failed"), F.lit(False)).alias("entered"),
+                         F.coalesce("requests", F.lit(0)).alias("web_requests"), F.coalesce("errors", F.lit(0)).alias("web_errors"))
+
+
+INTRUSION_REPORT_SQL = f"""
+WITH y AS ({PARSE_SYSLOG_SQL.replace("FROM log_lines WHERE source = 'syslog'", "FROM (SELECT DISTINCT * FROM log_lines WHERE source = 'syslog')")}),
+w AS ({PARSE_ACCESS_LOGS_SQL.replace("FROM log_lines WHERE source = 'access'", "FROM (SELECT DISTINCT * FROM log_lines WHERE source = 'access')")}),
+l AS (SELECT regexp_extract(message, '{LOGIN_PATTERN}', 1) AS kind, regexp_extract(message, '{LOGIN_PATTERN}', 3) AS address, log_host, ts
+      FROM y WHERE parsed AND program = 'sshd' AND regexp_matches(message, '{LOGIN_PATTERN}')),
+f AS (SELECT *, COUNT(*) OVER (PARTITION BY address ORDER BY epoch(ts) RANGE BETWEEN 3599 PRECEDING AND CURRENT ROW) AS hour
+      FROM l WHERE kind = 'Failed'),
+g AS (SELECT address, COUNT(*) AS failed, COUNT(DISTINCT log_host) AS hosts, MIN(ts) AS first_failed, MAX(ts) AS last_failed,
+             MAX(hour) AS busiest_hour FROM f GROUP BY address)
+SELECT g.*, EXISTS (SELECT 1 FROM l WHERE kind = 'Accepted' AND l.address = g.address AND ts >= first_failed) AS entered,
+       (SELECT COUNT(*) FROM w WHERE parsed AND client = g.address) AS web_requests,
+       (SELECT COUNT(*) FROM w WHERE parsed AND client = g.address AND status >= 400) AS web_errors
+FROM g
+"""

@@ -414,10 +414,8 @@ def recommendation_hit_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendation_hits(product_recommendations(spark, data_dir), held_out, read_table(spark, data_dir, "products"))
 
 
-def retail_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-customer aggregates of January and February feed three models: a March spend
-    forecast (linear regression), a satisfaction classifier (score above the median, logistic
-    regression) and customer segments (k-means).  One row per customer with the three outputs."""
+def retail_report(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
+    """(the outputs of ``retail_models``, their quality on the customers held out from fitting)."""
     use_utc(spark)
     s = sales(spark, data_dir, "customer_id", "amount", "sold_at", "product_id").where(F.col("customer_id").isNotNull())
     month = F.month("sold_at")
@@ -433,14 +431,29 @@ def retail_models(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = ["orders_jf", "spend_jf", "products_jf"]
     base = [*feature_stages(("visits", "age"), (), output="extra"),
             VectorAssembler(inputCols=feats + ["extra"], outputCol="features")]
-    forecast = Pipeline(stages=[*base, LinearRegression(labelCol="spend_mar", predictionCol="forecast")]).fit(df)
+    forecast = Pipeline(stages=[*base, LinearRegression(labelCol="spend_mar", predictionCol="forecast")]).fit(split_by_key(df, "customer_id")[0])
     out = forecast.transform(df).drop("features", "extra")
     satisfied = Pipeline(stages=[*base, LogisticRegression(labelCol="satisfied", probabilityCol="p_sat",
-                                                           rawPredictionCol="raw_sat", predictionCol="pred_sat")]).fit(out)
+                                                           rawPredictionCol="raw_sat", predictionCol="pred_sat")]).fit(split_by_key(out, "customer_id")[0])
     out = satisfied.transform(out).drop("features", "extra")
     seg = Pipeline(stages=[*base, StandardScaler(inputCol="features", outputCol="z", withMean=True),
-                           KMeans(featuresCol="z", k=4, seed=SEED, predictionCol="segment_cluster")]).fit(out)
+                           KMeans(featuresCol="z", k=4, seed=SEED, predictionCol="segment_cluster")]).fit(split_by_key(out, "customer_id")[0])
     out = seg.transform(out)
-    return out.select("customer_id", F.col("forecast").alias("forecast_march_spend"),
+    tested = split_by_key(out, "customer_id")[1]
+    spend = RegressionEvaluator(labelCol="spend_mar", predictionCol="forecast")
+    report = {"spend_rmse": spend.setMetricName("rmse").evaluate(tested), "spend_r2": spend.setMetricName("r2").evaluate(tested),
+              "satisfaction_auc": area_under_roc(tested, "satisfied", "raw_sat"),
+              "segment_silhouette": ClusteringEvaluator(featuresCol="z", predictionCol="segment_cluster").evaluate(tested)}
+    log.info("retail models on held-out customers: %s", report)
+    found = out.select("customer_id", F.col("forecast").alias("forecast_march_spend"),
                       positive_probability("p_sat").alias("satisfaction_probability"),
                       F.col("segment_cluster").cast("int").alias("segment_cluster"))
+    return found, report
+
+
+def retail_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer aggregates of January and February feed three models: a March spend
+    forecast (linear regression), a satisfaction classifier (score above the median, logistic
+    regression) and customer segments (k-means).  One row per customer with the three outputs; a fifth of the customers
+    takes no part in fitting, and the models' errors on them are logged."""
+    return retail_report(spark, data_dir)[0]

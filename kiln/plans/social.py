@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.text import utrim, whitespace_tokens, word_tokens
-from kiln.session import work_path
+from kiln.session import shared_dir, work_path
 from kiln.sources.tables import read_table
 
 
@@ -96,8 +96,9 @@ def influential_users(spark: SparkSession, data_dir: str, k: int | None = 10) ->
 def engagement_ranking(spark: SparkSession, data_dir: str, k: int = 10, output: str | None = None) -> DataFrame:
     """Posting users ranked by engagement, the sum of their mean likes and mean shares, then by followers.
     The ranking is also written as tab-separated text, to ``output`` or a new folder."""
+    shared_dir(spark)
     best = (influential_users(spark, data_dir, k=None).withColumn("engagement", F.col("avg_likes") + F.col("avg_shares"))
-            .orderBy(F.desc_nulls_last("engagement"), F.desc("followers"), "user_id").limit(k))
+            .orderBy(F.desc_nulls_last("engagement"), F.desc("followers"), "user_id").limit(k).checkpoint())
     order = Window.orderBy(F.desc_nulls_last("engagement"), F.desc("followers"), "user_id")  # of k rows
     ranked = best.select(F.row_number().over(order).alias("rank"), "user_id", "handle", "followers", "posts", "engagement")
     ranked.write.csv(output or work_path(spark, "engagement"), sep="\t", header=True)

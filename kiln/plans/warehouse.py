@@ -21,6 +21,7 @@ from kiln.operators.quality import multiset_fingerprint, newest_per_key, reject_
 from kiln.operators.tables import ensure_database
 from kiln.plans.common import sales
 from kiln.session import shared_dir, use_utc, work_path
+from kiln.sources.files import load, save
 from kiln.sources.tables import PURCHASES_SCHEMA, TRIPS_SCHEMA, read_table, table_path
 
 PROFILE_FIELDS = ["name", "email", "age", "city", "segment"]
@@ -409,25 +410,20 @@ FROM s GROUP BY customer_id
 FORMATS = (("csv", "gzip"), ("tsv", "none"), ("json", "gzip"), ("orc", "snappy"), ("parquet", "snappy"))
 
 
+def _format_options(fmt: str) -> dict:
+    if fmt in ("csv", "tsv"):
+        return {**TEXT_OPTIONS, "sep": "," if fmt == "csv" else "\t"}
+    return {"timestampFormat": TEXT_OPTIONS["timestampFormat"]} if fmt == "json" else {}
+
+
 def write_format(df: DataFrame, path: str, fmt: str, codec: str, mode: str = "errorifexists") -> None:
     """Write in one of the supported formats; ``mode`` is errorifexists, overwrite or append."""
-    w = df.write.mode(mode).option("compression", codec)
-    if fmt in ("csv", "tsv"):
-        w.options(**TEXT_OPTIONS, sep="," if fmt == "csv" else "\t").csv(path)
-    elif fmt == "json":
-        w.option("timestampFormat", TEXT_OPTIONS["timestampFormat"]).json(path)
-    else:
-        w.format(fmt).save(path)
+    save(df, path, "csv" if fmt == "tsv" else fmt, mode, options={"compression": codec, **_format_options(fmt)})
 
 
 def read_format(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by ``write_format`` with a declared schema."""
-    r = spark.read.schema(schema)
-    if fmt in ("csv", "tsv"):
-        return r.options(**TEXT_OPTIONS, sep="," if fmt == "csv" else "\t").csv(path)
-    if fmt == "json":
-        return r.option("timestampFormat", TEXT_OPTIONS["timestampFormat"]).json(path)
-    return r.format(fmt).load(path)
+    return load(spark, path, "csv" if fmt == "tsv" else fmt, schema, _format_options(fmt))
 
 
 def format_roundtrip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Scale helpers: bounded broadcasts, hot-key split joins and time-sliced windows give the same
+"""Scale helpers: hot-key split joins and time-sliced windows give the same
 rows as the plain operators they replace."""
 
 import datetime as dt
@@ -21,12 +21,6 @@ def _skewed_sales(spark):
     return spark.createDataFrame(rows, "sale_id long, customer_id long, sold_at timestamp, amount double")
 
 
-def test_broadcast_only_within_bound(spark):
-    fact = spark.range(100).withColumnRenamed("id", "k")
-    dim = spark.range(10).withColumnRenamed("id", "k").withColumn("v", F.col("k") * 2)
-    assert J.fits_broadcast(dim, max_rows=10) and not J.fits_broadcast(fact, max_rows=99)
-
-
 def test_hot_keys_found_and_split_join_equals_plain_join(spark):
     sales = _skewed_sales(spark)
     assert J.hot_keys(sales, "customer_id", share=0.2, fraction=0.5) == [1]

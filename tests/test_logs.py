@@ -20,6 +20,7 @@ CASES = [
     ("cluster_log_summary", P.cluster_log_summary, P.CLUSTER_LOG_SUMMARY_SQL),
     ("enrich_ip", P.enrich_ip, P.ENRICH_IP_SQL),
     ("web_traffic_report", P.web_traffic_report, P.WEB_TRAFFIC_REPORT_SQL),
+    ("intrusion_report", P.intrusion_report, P.INTRUSION_REPORT_SQL),
     ("error_burst_alert", P.error_burst_alert, P.ERROR_BURST_ALERT_SQL),
 ]
 
@@ -91,3 +92,14 @@ def test_traffic_sums_agree(spark):
         hits.setdefault(r.kind, []).append(r.hits)
     parsed = P._parsed_access_distinct(spark, data_dir("odd")).count()
     assert sum(hits["hour"]) == sum(hits["status"]) == sum(hits["country"]) == parsed and len(hits["client"]) == 10
+
+
+def test_logins_are_read_from_the_last_address(spark):
+    # Login messages made up for the test.
+    messages = {"Failed password for root from 1.2.3.4 port 22 ssh2": (True, "1.2.3.4"), "Accepted publickey for ann from ::1 port 5": (False, "::1"),
+                "Failed password for invalid user x from 9.9.9.9 port 1 from 5.6.7.8 port 22": (True, "5.6.7.8"),
+                "Failed from 1.1.1.1 port 9": (True, "1.1.1.1"), "failed password from 1.2.3.4 port 22": None, "Failed from 1.2.3.4 port x": None,
+                "Failedlogin from 1.2.3.4 port 2": None, "Connection closed from 1.2.3.4 port 22": None}
+    rows = [("sshd", m, "h", None) for m in messages] + [("cron", next(iter(messages)), "h", None)]
+    found = P.login_attempts(spark.createDataFrame(rows, "program string, message string, log_host string, ts timestamp")).collect()
+    assert sorted((r.failed, r.address) for r in found) == sorted(v for v in messages.values() if v)
