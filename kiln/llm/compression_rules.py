@@ -36,7 +36,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
 from kiln.llm.batches import raw_texts, record_batch, slices
-from kiln.llm.labelled import training_rows
+from kiln.llm.labelled import held_out
 from kiln.sources.tables import read_table
 
 MIN_WORDS = 10
@@ -56,10 +56,10 @@ WHOLE_BANDS = (
 )
 CHUNK_BAND = (0.25, 0.74)
 
-#: Learning: labelled documents used at most, share of good texts below a learned limit, good texts a range of lengths needs.
-TRAINING_ROWS = 20_000
+#: Learning: share of good texts below a learned limit, good texts a range of lengths needs, precision of ratios.
 GOOD_BELOW = 0.005
 LEAST_TEXTS = 100
+RATIO_STEP = 1e-5
 
 SPACE = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
@@ -126,20 +126,27 @@ def in_bands(n_bytes: int, whole: float, odd_chunks: float, limits: Limits = Lim
     return low <= whole <= high and odd_chunks <= 0.5
 
 
-def learn_limits(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Limits:
-    """Limits from the texts labelled good in ``labels`` (``doc_id``, ``quality``) outside the held-out fifth, at most about
-    ``rows`` of them.  Ranges of lengths are half powers of two; only one figure of each reaches the driver."""
+def learn_limits(docs: DataFrame, labels: DataFrame) -> Limits:
+    """Limits from all texts labelled good in ``labels`` (``doc_id``, ``quality``) outside the held-out fifth.
+
+    Texts are measured where they lie, and only their ratios are joined with the labels.  Ranges of lengths are half powers of two.
+    Ratios count in steps of ``RATIO_STEP``, rounded down, so a range has a bounded number of them; one figure of each range reaches the driver."""
+    schema = StructType([docs.schema["doc_id"], StructField("range", LongType()), StructField("step", LongType())])
+    arrow = to_arrow_schema(schema)
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor(level=ZSTD_LEVEL).compress
         for batch in slices(batches):
-            texts = [t for t in raw_texts(batch) if t]
-            yield pa.RecordBatch.from_pydict({"range": pa.array([int(2 * math.log2(len(t))) for t in texts], pa.int64()),
-                                              "ratio": pa.array([len(compress(t)) / len(t) for t in texts], pa.float64())})
-
-    good = training_rows(docs, labels.where("quality = 1"), "quality", rows)
-    lowest = {r["range"]: r.low for r in good.select("text").mapInArrow(measure, "range bigint, ratio double").groupBy("range")
-              .agg(F.percentile("ratio", F.lit(GOOD_BELOW)).alias("low"), F.count("*").alias("n")).where(F.col("n") >= LEAST_TEXTS).collect()}
+            batch = batch.filter(pc.greater(pc.binary_length(batch.column("text")), 0))
+            texts = raw_texts(batch)
+            yield record_batch(arrow, batch.column("doc_id"), [int(2 * math.log2(len(t))) for t in texts],
+                               [int(len(compress(t)) / len(t) / RATIO_STEP) for t in texts])
+
+    good = labels.where((F.col("quality") == 1) & ~held_out("doc_id")).select("doc_id")
+    counts = (docs.where(~held_out("doc_id")).select("doc_id", "text").mapInArrow(measure, schema)
+              .join(good, "doc_id", "left_semi").groupBy("range", "step").count())
+    lowest = {r["range"]: r.low * RATIO_STEP for r in counts.groupBy("range")
+              .agg(F.percentile("step", F.lit(GOOD_BELOW), F.col("count")).alias("low"), F.sum("count").alias("n")).where(F.col("n") >= LEAST_TEXTS).collect()}
     usual, learned = Limits(), []
     for k in range(2 * 40):
         low, high = usual.of(2 ** (k / 2))
