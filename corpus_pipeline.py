@@ -23,7 +23,7 @@ from kiln.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the word rules and the compression limits, which the labels stored in ``data_dir`` set."""
+    """Documents that pass the word rules and the compression limits, which all good texts by the labels in ``data_dir`` set."""
     return keep_good_documents(docs, learn_limits(docs, read_table(spark, data_dir, "labels")))
 
 
