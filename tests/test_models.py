@@ -148,3 +148,8 @@ def test_recommendations(spark):
 def test_hashed_features_fixed_width(spark):
     rows = M.hashed_features(spark, D, width=64).collect()
     assert rows and all(len(r.features) == 64 for r in rows)
+
+
+def test_retail_models_pass_over_the_sales_once(spark):
+    found, _ = M.retail_report(spark, data_dir("sf0.01"))
+    assert found.count() and not found.inputFiles()  # the customers' figures are stored, not worked out again for each model
